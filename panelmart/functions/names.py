@@ -82,8 +82,10 @@ def normalize_name(c: Column | str) -> Column:
     NULL stays NULL. Both replacements touch only the first match, which is
     why they are anchored at the start of the string and keep the prefix.
     """
-    c = _as_col(c)
-    step = F.regexp_replace(F.trim(c), _FIRST_BACKSLASH_S_RUN, "$1 ")
+    trimmed = F.trim(_as_col(c))
+    # The backslash rule can only match when a backslash is present; testing
+    # for one is much cheaper than running the expression on every row.
+    step = F.when(trimmed.contains("\\"), F.regexp_replace(trimmed, _FIRST_BACKSLASH_S_RUN, "$1 ")).otherwise(trimmed)
     step = F.regexp_replace(step, _FIRST_OUTSIDE_CLASS, "$1")
     return F.lower(step)
 

@@ -32,7 +32,8 @@ def parse_decimal(c: Column | str, data_type: str = "string") -> Column:
     c = _as_col(c)
     if data_type != "string":
         return c.cast("double")
-    return F.when(is_decimal_text(c), F.trim(F.regexp_replace(c, r"[\t\n\r\f]", " ")).try_cast("double"))
+    # Spark's string-to-double cast trims surrounding white space itself.
+    return F.when(is_decimal_text(c), c.try_cast("double"))
 
 
 def whole_count(c: Column | str) -> Column:

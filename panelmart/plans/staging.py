@@ -66,6 +66,19 @@ def _normalizer(cleaning: str):
     raise ValueError(f"unknown name cleaning {cleaning!r}")
 
 
+def with_computed_names(df: DataFrame, names: dict[str, Column]) -> DataFrame:
+    """Append normalised name columns that later filters read as computed values.
+
+    The names come out of a one-element ``inline`` (a Generate node). Without
+    it, Catalyst pushes a filter such as ``state_clean IS NOT NULL`` below the
+    projection and rewrites it into the 32 repair rules with the regular
+    expressions inlined into every branch, which multiplies the per-row cost
+    by about thirty. Filters on the raw columns still reach the Parquet scan.
+    """
+    packed = F.array(F.struct(*[expr.alias(alias) for alias, expr in names.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def _typed(df: DataFrame, raw: str) -> Column:
     dtype = dict(df.dtypes)[raw]
     return parse_decimal(F.col(raw), "string" if dtype == "string" else dtype)
@@ -78,9 +91,11 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
     read one computed value instead of re-running the regular expressions.
     """
     norm = _normalizer(cleaning)
-    named = raw.select(
-        norm(F.col("State")).alias("_state_norm"),
-        norm(F.col("District")).alias("district_clean"),
+    named = with_computed_names(
+        raw, {"_state_norm": norm(F.col("State")), "district_clean": norm(F.col("District"))}
+    ).select(
+        "_state_norm",
+        "district_clean",
         extract_year(F.col("Year")).alias("year"),
         *[_typed(raw, src).alias(dst) for src, dst in DISEASE_MEASURES],
     )
@@ -100,8 +115,8 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
 def stage_facilities(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
     """Facility rows with repaired state, year, whole-number counts and a state-year key."""
     norm = _normalizer(cleaning)
-    named = raw.select(
-        norm(F.col("State")).alias("_state_norm"),
+    named = with_computed_names(raw, {"_state_norm": norm(F.col("State"))}).select(
+        "_state_norm",
         F.col("Country").alias("country"),
         extract_year(F.col("Year")).alias("year"),
         *[whole_count(F.col(src)).alias(dst) for src, dst in FACILITY_COUNTS],
