@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import gold, reports, silver, staging
+from panelmart.plans import audits, gold, reports, silver, staging
 from panelmart.sources import RawTables
 
 
@@ -94,3 +94,47 @@ def mart_coverage_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.risk_tier_distribution(_rankings(spark, root))
+
+
+# Raw audits ---------------------------------------------------------------
+
+def canonical_state_names(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return audits.canonical_state_names(raw.disease, raw.facilities)
+
+
+def unmapped_state_names(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return audits.unmapped_state_names(raw.disease, raw.facilities)
+
+
+def year_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return audits.year_label_audit(raw.disease, raw.facilities)
+
+
+def unparsable_measure_values(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return audits.unparsable_measure_values(raw.disease, raw.mortality)
+
+
+def duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return audits.duplicate_raw_rows(raw.disease, raw.facilities, raw.mortality)
+
+
+def conflicting_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return audits.conflicting_restatements(_raw(spark, root).disease)
+
+
+def fractional_facility_counts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.fractional_facility_counts(_raw(spark, root).facilities)
+
+
+def district_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.district_name_collisions(_raw(spark, root).disease)
+
+
+def fuzzy_state_matching(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return audits.fuzzy_state_matching(raw.disease, raw.facilities)

@@ -84,9 +84,12 @@ def _typed(df: DataFrame, raw: str) -> Column:
     return parse_decimal(F.col(raw), "string" if dtype == "string" else dtype)
 
 
-def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
+def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED, keep: tuple[str, ...] = ()) -> DataFrame:
     """District indicator rows with repaired state, normalised district, year, typed measures and key.
 
+    ``keep`` names raw columns to carry along unchanged (for audits that pair
+    staged values with their raw source).
+
     The normalised state gets its own projection so that the 32 repair rules
     read one computed value instead of re-running the regular expressions.
     """
@@ -98,6 +101,7 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
         "district_clean",
         extract_year(F.col("Year")).alias("year"),
         *[_typed(raw, src).alias(dst) for src, dst in DISEASE_MEASURES],
+        *keep,
     )
     return (
         named.withColumn("state_clean", canonical_name(F.col("_state_norm")))
@@ -108,6 +112,7 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
             "year",
             *[dst for _, dst in DISEASE_MEASURES],
             F.lit(DISEASE_SOURCE).alias("raw_source"),
+            *keep,
         )
     )
 
