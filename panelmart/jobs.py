@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, gold, reports, silver, staging
+from panelmart.plans import audits, districts, gold, mortality, reports, silver, staging
 from panelmart.sources import RawTables
 
 
@@ -138,3 +138,89 @@ def district_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 def fuzzy_state_matching(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     return audits.fuzzy_state_matching(raw.disease, raw.facilities)
+
+
+# District analyses --------------------------------------------------------
+
+
+def district_rank_in_state_year(spark: SparkSession, root: str) -> DataFrame:
+    return districts.district_rank_in_state_year(stage_disease(spark, root))
+
+
+def top_burden_districts(spark: SparkSession, root: str) -> DataFrame:
+    return districts.top_burden_districts(stage_disease(spark, root))
+
+
+def district_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    return districts.district_yoy_change(stage_disease(spark, root))
+
+
+def zero_incidence_districts(spark: SparkSession, root: str) -> DataFrame:
+    return districts.zero_incidence_districts(stage_disease(spark, root))
+
+
+def reporting_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return districts.reporting_completeness(stage_disease(spark, root))
+
+
+def api_distribution_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return districts.api_distribution_by_year(stage_disease(spark, root))
+
+
+def districts_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return districts.districts_per_state(stage_disease(spark, root))
+
+
+def approx_district_count(spark: SparkSession, root: str) -> DataFrame:
+    return districts.approx_district_count(stage_disease(spark, root))
+
+
+def approx_distinct_districts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return districts.approx_distinct_districts_by_year(stage_disease(spark, root))
+
+
+def approx_api_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return districts.approx_api_quantiles(stage_disease(spark, root))
+
+
+# Mortality analyses -------------------------------------------------------
+
+
+def mortality_rates_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.mortality_rates_by_sex(_raw(spark, root).mortality)
+
+
+def top_causes_per_country_year(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.top_causes_per_country_year(_raw(spark, root).mortality)
+
+
+def mortality_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.mortality_yoy_change(_raw(spark, root).mortality)
+
+
+def mortality_sex_gap(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.mortality_sex_gap(_raw(spark, root).mortality)
+
+
+def cause_title_variants(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.cause_title_variants(_raw(spark, root).mortality)
+
+
+def cause_global_trend(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.cause_global_trend(_raw(spark, root).mortality)
+
+
+def mortality_country_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.mortality_country_coverage(_raw(spark, root).mortality)
+
+
+def mortality_conflicting_values(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.mortality_conflicting_values(_raw(spark, root).mortality)
+
+
+def approx_cause_rate_median(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.approx_cause_rate_median(_raw(spark, root).mortality)
+
+
+def raw_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.raw_id_collisions(stage_mortality(spark, root))
