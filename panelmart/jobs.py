@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, districts, gold, mortality, reports, silver, staging
+from panelmart.plans import audits, districts, gold, mortality, panel, reports, silver, staging
 from panelmart.sources import RawTables
 
 
@@ -224,3 +224,45 @@ def approx_cause_rate_median(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     return mortality.raw_id_collisions(stage_mortality(spark, root))
+
+
+# Panel analyses -----------------------------------------------------------
+
+def national_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    return panel.national_year_summary(health_mart(spark, root))
+
+
+def join_quality_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return panel.join_quality_by_state(health_mart(spark, root))
+
+
+def state_multi_year_profile(spark: SparkSession, root: str) -> DataFrame:
+    return panel.state_multi_year_profile(_trends(spark, root))
+
+
+def resource_gap_summary(spark: SparkSession, root: str) -> DataFrame:
+    return panel.resource_gap_summary(_trends(spark, root))
+
+
+def api_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return panel.api_trend_forecast(_trends(spark, root))
+
+
+def facility_capacity_trends(spark: SparkSession, root: str) -> DataFrame:
+    return panel.facility_capacity_trends(facilities_by_state_year(spark, root))
+
+
+def burden_score_rank(spark: SparkSession, root: str) -> DataFrame:
+    return panel.burden_score_rank(_rankings(spark, root))
+
+
+def api_per_phc_rank(spark: SparkSession, root: str) -> DataFrame:
+    return panel.api_per_phc_rank(_rankings(spark, root))
+
+
+def tier_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return panel.tier_transitions(_rankings(spark, root))
+
+
+def persistent_risk_states(spark: SparkSession, root: str) -> DataFrame:
+    return panel.persistent_risk_states(_rankings(spark, root))
