@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, districts, gold, mortality, panel, reports, silver, staging
+from panelmart.plans import audits, checks, districts, gold, mortality, panel, reports, silver, staging
 from panelmart.sources import RawTables
 
 
@@ -266,3 +266,60 @@ def tier_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def persistent_risk_states(spark: SparkSession, root: str) -> DataFrame:
     return panel.persistent_risk_states(_rankings(spark, root))
+
+
+# Checks and diagnostics ---------------------------------------------------
+
+def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The eight models as lazy DataFrames, each defined once so later plans share their subtrees."""
+    raw = _raw(spark, root)
+    stg_d = staging.stage_disease(raw.disease)
+    stg_f = staging.stage_facilities(raw.facilities)
+    stg_m = staging.stage_mortality(raw.mortality)
+    mart_d = silver.disease_by_state_year(stg_d)
+    mart_f = silver.facilities_by_state_year(stg_f)
+    mart = silver.health_mart(mart_d, mart_f)
+    return {
+        checks.STG_DISEASE: stg_d,
+        checks.STG_FACILITIES: stg_f,
+        checks.STG_MORTALITY: stg_m,
+        checks.MART_DISEASE: mart_d,
+        checks.MART_FACILITIES: mart_f,
+        checks.MART: mart,
+        checks.RANKINGS: gold.state_health_rankings(mart, ordered=False),
+        checks.TRENDS: gold.yoy_trends(mart, ordered=False),
+    }
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return checks.data_quality_report(build_models(spark, root))
+
+
+def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.unique_key_violations(build_models(spark, root))
+
+
+def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.accepted_value_violations(build_models(spark, root))
+
+
+def orphan_disease_rows(spark: SparkSession, root: str) -> DataFrame:
+    return checks.orphan_disease_rows(stage_disease(spark, root), stage_facilities(spark, root))
+
+
+def orphan_summary_same_grain(spark: SparkSession, root: str) -> DataFrame:
+    return checks.orphan_summary_same_grain(stage_disease(spark, root), stage_facilities(spark, root))
+
+
+def facility_years_without_disease(spark: SparkSession, root: str) -> DataFrame:
+    return checks.facility_years_without_disease(stage_disease(spark, root), stage_facilities(spark, root))
+
+
+def orphan_key_summary(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return checks.orphan_key_summary(raw.disease, raw.facilities)
+
+
+def top_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return checks.top_orphan_keys(raw.disease, raw.facilities)
