@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, checks, districts, gold, mortality, panel, reports, silver, staging
+from panelmart.plans import audits, build, checks, districts, gold, mortality, panel, reports, silver, staging
 from panelmart.sources import RawTables
+from panelmart.sources.storage import job_root
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -323,3 +324,8 @@ def orphan_key_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     return checks.top_orphan_keys(raw.disease, raw.facilities)
+
+
+def build_all_models(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the raw tables and the eight models under the shared folder; one row per model."""
+    return build.build_all_models(spark, _raw(spark, root), job_root(spark, "published"))
