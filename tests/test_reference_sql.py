@@ -1,0 +1,88 @@
+"""Every query with reference SQL matches DuckDB over the same raw tables (as multisets)."""
+
+from __future__ import annotations
+
+import pytest
+
+from panelmart import jobs
+from panelmart.plans import audits, build, checks, districts, gold, mortality, panel, reports, silver, staging
+from tests.compare import assert_same
+
+PAIRS = {
+    "stage_disease": staging.STAGE_DISEASE_SQL,
+    "stage_disease_clean_names": staging.STAGE_DISEASE_CLEAN_NAMES_SQL,
+    "stage_facilities": staging.STAGE_FACILITIES_SQL,
+    "stage_mortality": staging.STAGE_MORTALITY_SQL,
+    "disease_by_state_year": silver.DISEASE_BY_STATE_YEAR_SQL,
+    "facilities_by_state_year": silver.FACILITIES_BY_STATE_YEAR_SQL,
+    "health_mart": silver.HEALTH_MART_SQL,
+    "health_mart_clean_names": silver.HEALTH_MART_CLEAN_NAMES_SQL,
+    "state_health_rankings": gold.STATE_HEALTH_RANKINGS_SQL,
+    "yoy_trends": gold.YOY_TRENDS_SQL,
+    "top_at_risk_states": reports.TOP_AT_RISK_STATES_SQL,
+    "top_worsening_states": reports.TOP_WORSENING_STATES_SQL,
+    "top_improving_states": reports.TOP_IMPROVING_STATES_SQL,
+    "mart_coverage_stats": reports.MART_COVERAGE_STATS_SQL,
+    "risk_tier_distribution": reports.RISK_TIER_DISTRIBUTION_SQL,
+    "canonical_state_names": audits.CANONICAL_STATE_NAMES_SQL,
+    "unmapped_state_names": audits.UNMAPPED_STATE_NAMES_SQL,
+    "year_label_audit": audits.YEAR_LABEL_AUDIT_SQL,
+    "unparsable_measure_values": audits.UNPARSABLE_MEASURE_VALUES_SQL,
+    "duplicate_raw_rows": audits.DUPLICATE_RAW_ROWS_SQL,
+    "conflicting_restatements": audits.CONFLICTING_RESTATEMENTS_SQL,
+    "fractional_facility_counts": audits.FRACTIONAL_FACILITY_COUNTS_SQL,
+    "district_name_collisions": audits.DISTRICT_NAME_COLLISIONS_SQL,
+    "fuzzy_state_matching": audits.FUZZY_STATE_MATCHING_SQL,
+    "district_rank_in_state_year": districts.DISTRICT_RANK_IN_STATE_YEAR_SQL,
+    "top_burden_districts": districts.TOP_BURDEN_DISTRICTS_SQL,
+    "district_yoy_change": districts.DISTRICT_YOY_CHANGE_SQL,
+    "zero_incidence_districts": districts.ZERO_INCIDENCE_DISTRICTS_SQL,
+    "reporting_completeness": districts.REPORTING_COMPLETENESS_SQL,
+    "api_distribution_by_year": districts.API_DISTRIBUTION_BY_YEAR_SQL,
+    "districts_per_state": districts.DISTRICTS_PER_STATE_SQL,
+    "mortality_rates_by_sex": mortality.MORTALITY_RATES_BY_SEX_SQL,
+    "top_causes_per_country_year": mortality.TOP_CAUSES_PER_COUNTRY_YEAR_SQL,
+    "mortality_yoy_change": mortality.MORTALITY_YOY_CHANGE_SQL,
+    "mortality_sex_gap": mortality.MORTALITY_SEX_GAP_SQL,
+    "cause_title_variants": mortality.CAUSE_TITLE_VARIANTS_SQL,
+    "cause_global_trend": mortality.CAUSE_GLOBAL_TREND_SQL,
+    "mortality_country_coverage": mortality.MORTALITY_COUNTRY_COVERAGE_SQL,
+    "mortality_conflicting_values": mortality.MORTALITY_CONFLICTING_VALUES_SQL,
+    "raw_id_collisions": mortality.RAW_ID_COLLISIONS_SQL,
+    "national_year_summary": panel.NATIONAL_YEAR_SUMMARY_SQL,
+    "join_quality_by_state": panel.JOIN_QUALITY_BY_STATE_SQL,
+    "state_multi_year_profile": panel.STATE_MULTI_YEAR_PROFILE_SQL,
+    "resource_gap_summary": panel.RESOURCE_GAP_SUMMARY_SQL,
+    "api_trend_forecast": panel.API_TREND_FORECAST_SQL,
+    "facility_capacity_trends": panel.FACILITY_CAPACITY_TRENDS_SQL,
+    "burden_score_rank": panel.BURDEN_SCORE_RANK_SQL,
+    "api_per_phc_rank": panel.API_PER_PHC_RANK_SQL,
+    "tier_transitions": panel.TIER_TRANSITIONS_SQL,
+    "persistent_risk_states": panel.PERSISTENT_RISK_STATES_SQL,
+    "data_quality_report": checks.DATA_QUALITY_REPORT_SQL,
+    "unique_key_violations": checks.UNIQUE_KEY_VIOLATIONS_SQL,
+    "accepted_value_violations": checks.ACCEPTED_VALUE_VIOLATIONS_SQL,
+    "orphan_disease_rows": checks.ORPHAN_DISEASE_ROWS_SQL,
+    "orphan_summary_same_grain": checks.ORPHAN_SUMMARY_SAME_GRAIN_SQL,
+    "facility_years_without_disease": checks.FACILITY_YEARS_WITHOUT_DISEASE_SQL,
+    "orphan_key_summary": checks.ORPHAN_KEY_SUMMARY_SQL,
+    "top_orphan_keys": checks.TOP_ORPHAN_KEYS_SQL,
+    "build_all_models": build.BUILD_ALL_MODELS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, PAIRS[name])
+
+
+@pytest.mark.parametrize("name", ["health_mart", "state_health_rankings", "yoy_trends", "district_rank_in_state_year",
+                                  "data_quality_report", "conflicting_restatements", "duplicate_raw_rows"])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same(getattr(jobs, name)(spark, odd), odd, PAIRS[name])
+
+
+def test_top_at_risk_order(spark, sf001):
+    rows = jobs.top_at_risk_states(spark, sf001).collect()
+    keys = [(-int(r.year or 0), r.burden_rank_in_year, r.state) for r in rows]
+    assert keys == sorted(keys) and len(rows) <= 10
