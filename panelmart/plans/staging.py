@@ -66,17 +66,18 @@ def _normalizer(cleaning: str):
     raise ValueError(f"unknown name cleaning {cleaning!r}")
 
 
-def with_computed_names(df: DataFrame, names: dict[str, Column]) -> DataFrame:
-    """Append normalised name columns that later filters read as computed values.
-
-    The names come out of a one-element ``inline`` (a Generate node). Without
-    it, Catalyst pushes a filter such as ``state_clean IS NOT NULL`` below the
-    projection and rewrites it into the 32 repair rules with the regular
-    expressions inlined into every branch, which multiplies the per-row cost
-    by about thirty. Filters on the raw columns still reach the Parquet scan.
+def with_computed_name(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Append a normalised name column that later filters read as a computed value.
+
+    The value comes out of a one-element ``explode`` (a Generate node).
+    Without it, Catalyst pushes a filter such as ``state_clean IS NOT NULL``
+    below the projection and rewrites it into the 32 repair rules with the
+    regular expressions inlined into every branch, about thirty times the
+    per-row work. Filters on raw columns still reach the Parquet scan, and
+    filters on the district name simplify to a test of the raw column because
+    every function in its normalisation returns NULL only for NULL input.
     """
-    packed = F.array(F.struct(*[expr.alias(alias) for alias, expr in names.items()]))
-    return df.select("*", F.inline(packed))
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
 def _typed(df: DataFrame, raw: str) -> Column:
@@ -94,11 +95,9 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED, keep: tuple[str, ..
     read one computed value instead of re-running the regular expressions.
     """
     norm = _normalizer(cleaning)
-    named = with_computed_names(
-        raw, {"_state_norm": norm(F.col("State")), "district_clean": norm(F.col("District"))}
-    ).select(
+    named = with_computed_name(raw, "_state_norm", norm(F.col("State"))).select(
         "_state_norm",
-        "district_clean",
+        norm(F.col("District")).alias("district_clean"),
         extract_year(F.col("Year")).alias("year"),
         *[_typed(raw, src).alias(dst) for src, dst in DISEASE_MEASURES],
         *keep,
@@ -120,7 +119,7 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED, keep: tuple[str, ..
 def stage_facilities(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
     """Facility rows with repaired state, year, whole-number counts and a state-year key."""
     norm = _normalizer(cleaning)
-    named = with_computed_names(raw, {"_state_norm": norm(F.col("State"))}).select(
+    named = with_computed_name(raw, "_state_norm", norm(F.col("State"))).select(
         "_state_norm",
         F.col("Country").alias("country"),
         extract_year(F.col("Year")).alias("year"),

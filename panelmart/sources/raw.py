@@ -59,12 +59,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+def read_raw(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one raw table with its declared schema.
+
+    A release stored as few large row groups yields fewer scan tasks than
+    the cluster has cores, and the per-row name repair then runs on a few
+    cores only. With ``spread`` such a scan is redistributed round-robin
+    over the default parallelism; a scan that already has enough splits (any
+    large table) is left alone, so no shuffle is added at scale.
+    """
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if spread:
+        df = spread_small_scan(spark, df)
+    return df
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the default parallelism when it has fewer splits than that."""
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 @dataclass
