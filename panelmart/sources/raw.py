@@ -48,6 +48,8 @@ MORTALITY_SCHEMA = T.StructType([
     T.StructField("ATTR_POPULATION_NUMERIC", T.DoubleType()),
 ])
 
+SPREAD_TABLES = frozenset({DISEASE})
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     DISEASE: DISEASE_SCHEMA,
     FACILITIES: FACILITIES_SCHEMA,
@@ -59,7 +61,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
     A release stored as few large row groups yields fewer scan tasks than
@@ -95,7 +97,9 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.root, name)
+            # Only the district table carries heavy per-row work (name repair),
+            # so only its scan is spread when it has too few splits.
+            self._cache[name] = read_raw(self.spark, self.root, name, spread=name in SPREAD_TABLES)
         return self._cache[name]
 
     @property
