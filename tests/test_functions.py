@@ -89,3 +89,27 @@ def test_parse_decimal_passes_doubles_through(spark):
     df = one_col(spark, [float("nan"), -1.0, 9999.0], "double")
     got = [r[0] for r in df.select(parse_decimal(F.col("x"), "double")).collect()]
     assert got[0] != got[0] and got[1:] == [-1.0, 9999.0]
+
+
+def test_rank_by_value_matches_brute_force_on_odd_values(spark):
+    from panelmart.operators.topk import rank_rows_by_value
+
+    values = [3.0, 3.0, 1.0, None, None, float("nan"), 0.0, -0.0, -2.5, 1e-300, 2.0 ** 10, 2.0 ** 10 - 1e-9,
+              float("inf"), float("-inf"), 9999.0, -1.0, 0.5, 0.5000001]
+    rows = [("g1" if i % 3 else "g2", v) for i, v in enumerate(values)] + [("g1", v) for v in values]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = sorted((r.g, str(r.v), r.rank) for r in rank_rows_by_value(df, ["g"], "v", "rank").collect())
+
+    def key(v):
+        if v is None:
+            return (2, 0.0)
+        if v != v:
+            return (0, 0.0)
+        return (1, -v)
+
+    expected = []
+    for g, v in rows:
+        same = [w for h, w in rows if h == g]
+        before = sum(1 for w in same if key(w) < key(v))
+        expected.append((g, str(v), 1 + before))
+    assert got == sorted(expected)
