@@ -15,8 +15,13 @@ from panelmart.sources.raw import RawTables
 from panelmart.sources.storage import publish
 
 
-def build_all_models(spark: SparkSession, raw: RawTables, target_root: str) -> DataFrame:
-    """Publish the raw tables by name, build and publish the eight models; one row per model with its rows."""
+def publish_models(spark: SparkSession, raw: RawTables, target_root: str) -> dict[str, DataFrame]:
+    """Publish the raw tables by name, then build and publish the eight models in dependency order.
+
+    Returns the published tables (read back from their files). Checks and
+    reports over several models should run on these, so the district rows
+    are staged once instead of once per consuming branch.
+    """
     raw.disease.createOrReplaceTempView("disease_incidence")
     raw.facilities.createOrReplaceTempView("phc_facilities")
     raw.mortality.createOrReplaceTempView("mortality_estimates")
@@ -35,7 +40,12 @@ def build_all_models(spark: SparkSession, raw: RawTables, target_root: str) -> D
     mart = put(checks.MART, silver.health_mart(mart_d, mart_f))
     put(checks.RANKINGS, gold.state_health_rankings(mart))
     put(checks.TRENDS, gold.yoy_trends(mart))
+    return built
 
+
+def build_all_models(spark: SparkSession, raw: RawTables, target_root: str) -> DataFrame:
+    """Publish everything (see ``publish_models``); one row per model with its row count."""
+    built = publish_models(spark, raw, target_root)
     counts = None
     for name in checks.MODEL_NAMES:
         part = built[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
