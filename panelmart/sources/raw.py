@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DISEASE = "disease_incidence"
@@ -66,9 +67,9 @@ def read_raw(spark: SparkSession, root: str, name: str, spread: bool = False) ->
 
     A release stored as few large row groups yields fewer scan tasks than
     the cluster has cores, and the per-row name repair then runs on a few
-    cores only. With ``spread`` such a scan is redistributed round-robin
-    over the default parallelism; a scan that already has enough splits (any
-    large table) is left alone, so no shuffle is added at scale.
+    cores only. With ``spread`` such a scan is redistributed over the default
+    parallelism; a scan that already has enough splits (any large table) is
+    left alone, so no shuffle is added at scale.
     """
     reader = spark.read
     if name in RAW_SCHEMAS:
@@ -80,11 +81,17 @@ def read_raw(spark: SparkSession, root: str, name: str, spread: bool = False) ->
 
 
 def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the default parallelism when it has fewer splits than that."""
+    """Redistribute a file scan over the default parallelism when it has fewer splits than that.
+
+    Rows are hashed on their file path and row index: unique per row, so
+    repeated copies of one row do not pile up in one partition, and
+    deterministic, so a retried task rebuilds the same partitions without the
+    local sort a round-robin repartition needs for that guarantee.
+    """
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
 @dataclass
