@@ -329,3 +329,13 @@ def top_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 def build_all_models(spark: SparkSession, root: str) -> DataFrame:
     """Publish the raw tables and the eight models under the shared folder; one row per model."""
     return build.build_all_models(spark, _raw(spark, root), job_root(spark, "published"))
+
+
+# Further analyses ---------------------------------------------------------
+
+def district_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return districts.district_reporting_gaps(stage_disease(spark, root))
+
+
+def facility_mix(spark: SparkSession, root: str) -> DataFrame:
+    return panel.facility_mix(facilities_by_state_year(spark, root))

@@ -205,3 +205,31 @@ DISTRICTS_PER_STATE_SQL = f"""
 SELECT state_clean, count(DISTINCT district_clean) AS districts, count(*) AS rows, count(DISTINCT year) AS years,
   min(CASE WHEN year <> '' THEN year END) AS first_year, max(CASE WHEN year <> '' THEN year END) AS last_year
 FROM ({STAGE_DISEASE_SQL}) s WHERE state_clean IS NOT NULL GROUP BY state_clean"""
+
+
+def district_reporting_gaps(stg: DataFrame) -> DataFrame:
+    """Per district: first and last reported calendar year, years reported and years missing in between.
+
+    Only rows with a four-digit year count; a district whose years are all
+    present has ``missing_years`` 0. Useful to see which districts drop out
+    of a release for some years before comparing trends.
+    """
+    y = F.col("year").try_cast("int")
+    rows = stg.where(
+        F.col("state_clean").isNotNull() & F.col("district_clean").isNotNull() & (F.col("year") != "")
+    ).select("state_clean", "district_clean", y.alias("y")).where(F.col("y").isNotNull())
+    return (
+        rows.groupBy("state_clean", "district_clean")
+        .agg(F.min("y").alias("first_year"), F.max("y").alias("last_year"),
+             F.count_distinct("y").alias("years_reported"))
+        .withColumn("missing_years", (F.col("last_year") - F.col("first_year") + 1 - F.col("years_reported")).cast("long"))
+    )
+
+
+DISTRICT_REPORTING_GAPS_SQL = f"""
+SELECT state_clean, district_clean, min(y) AS first_year, max(y) AS last_year, count(DISTINCT y) AS years_reported,
+  CAST(max(y) - min(y) + 1 - count(DISTINCT y) AS BIGINT) AS missing_years
+FROM (SELECT state_clean, district_clean, TRY_CAST(year AS INTEGER) AS y FROM ({STAGE_DISEASE_SQL}) s
+      WHERE state_clean IS NOT NULL AND district_clean IS NOT NULL AND year <> '') t
+WHERE y IS NOT NULL
+GROUP BY state_clean, district_clean"""

@@ -235,3 +235,26 @@ SELECT state, points, slope, intercept, CAST(forecast_year AS INTEGER) AS foreca
   intercept + slope * forecast_year AS forecast,
   CASE WHEN vy <> 0 THEN cxy * cxy / (vx * vy) END AS r2
 FROM f"""
+
+
+def facility_mix(facilities: DataFrame) -> DataFrame:
+    """Per facility row: urban share of PHCs, CHCs per PHC and sub-centres per PHC (NULL without PHCs).
+
+    Describes how a state's capacity is structured, beside the raw totals
+    the mart carries.
+    """
+    phc = F.col("total_phc")
+    return facilities.select(
+        "state", "year", "total_phc", "total_chc", "total_subcenters",
+        F.when(phc > 0, F.col("phc_urban") / phc).alias("urban_phc_share"),
+        F.when(phc > 0, F.col("total_chc") / phc).alias("chc_per_phc"),
+        F.when(phc > 0, F.col("total_subcenters") / phc).alias("subcenters_per_phc"),
+    )
+
+
+FACILITY_MIX_SQL = f"""
+SELECT state, year, total_phc, total_chc, total_subcenters,
+  CASE WHEN total_phc > 0 THEN phc_urban / total_phc END AS urban_phc_share,
+  CASE WHEN total_phc > 0 THEN total_chc / total_phc END AS chc_per_phc,
+  CASE WHEN total_phc > 0 THEN total_subcenters / total_phc END AS subcenters_per_phc
+FROM ({FACILITIES_BY_STATE_YEAR_SQL}) f"""

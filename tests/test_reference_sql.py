@@ -68,6 +68,8 @@ PAIRS = {
     "orphan_key_summary": checks.ORPHAN_KEY_SUMMARY_SQL,
     "top_orphan_keys": checks.TOP_ORPHAN_KEYS_SQL,
     "build_all_models": build.BUILD_ALL_MODELS_SQL,
+    "district_reporting_gaps": districts.DISTRICT_REPORTING_GAPS_SQL,
+    "facility_mix": panel.FACILITY_MIX_SQL,
 }
 
 
