@@ -179,7 +179,7 @@ def fuzzy_state_matching(disease: DataFrame, facilities: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 
 def _both_counts_sql(column: str) -> str:

@@ -54,7 +54,7 @@ def build_all_models(spark: SparkSession, raw: RawTables, target_root: str) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 def _model_sql() -> dict[str, str]:
     from panelmart.plans.checks import _MODEL_SQL

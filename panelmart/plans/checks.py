@@ -141,7 +141,7 @@ def top_orphan_keys(disease: DataFrame, facilities: DataFrame, k: int = 50) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 _MODEL_SQL = {
     STG_DISEASE: STAGE_DISEASE_SQL, STG_FACILITIES: STAGE_FACILITIES_SQL, STG_MORTALITY: STAGE_MORTALITY_SQL,

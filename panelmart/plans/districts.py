@@ -158,7 +158,7 @@ def approx_api_quantiles(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 _NAMED_YEARS = """state_clean IS NOT NULL AND district_clean IS NOT NULL AND year IS NOT NULL AND year <> ''
   AND api IS NOT NULL AND NOT isnan(api)"""

@@ -158,7 +158,7 @@ def approx_cause_rate_median(mortality: DataFrame, accuracy: int = 10000) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 _RATED_SQL = f"""
 SELECT DIM_COUNTRY_CODE AS country_iso, DIM_YEAR_CODE AS year, DIM_GHECAUSE_CODE AS cause_code,

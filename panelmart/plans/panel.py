@@ -151,7 +151,7 @@ def api_trend_forecast(trends: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 NATIONAL_YEAR_SUMMARY_SQL = f"""
 SELECT m.year, m.states, m.complete_rows, coalesce(g.ranked_rows, 0) AS ranked_rows, g.mean_api,

@@ -80,7 +80,7 @@ def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], target_root
     return out
 
 
-# Reference SQL (DuckDB): rows and columns of each raw table.
+# SQL restatement (DuckDB): rows and columns of each raw table.
 LAND_RAW_TABLES_SQL = """
 SELECT 'disease_incidence' AS table_name, count(*) AS row_count, 8 AS column_count FROM disease_incidence
 UNION ALL SELECT 'phc_facilities', count(*), 12 FROM phc_facilities

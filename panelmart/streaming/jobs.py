@@ -139,5 +139,5 @@ def _null_monitor_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB): the monitor's final counts equal these over the whole table.
+# SQL restatement (DuckDB): the monitor's final counts equal these over the whole table.
 STREAMING_NULL_KEY_MONITOR_SQL = _null_monitor_sql()

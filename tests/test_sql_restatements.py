@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same raw tables (as multisets)."""
+"""Every query with a SQL restatement matches DuckDB over the same raw tables (as multisets)."""
 
 from __future__ import annotations
 
@@ -74,13 +74,13 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_restatement(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, PAIRS[name])
 
 
 @pytest.mark.parametrize("name", ["health_mart", "state_health_rankings", "yoy_trends", "district_rank_in_state_year",
                                   "data_quality_report", "conflicting_restatements", "duplicate_raw_rows"])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_sql_restatement_on_odd_rows(spark, odd, name):
     assert_same(getattr(jobs, name)(spark, odd), odd, PAIRS[name])
 
 
