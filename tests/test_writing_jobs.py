@@ -90,6 +90,8 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
     first = y.isNull() | (y == "") | (y < "2018")
     root = os.path.join(scratch_dir, "mart")
     incremental.build_initial_mart(spark, raw.disease.where(first), raw.facilities, root)
+    incremental.merge_disease_delivery(spark, raw.disease.where(~first), raw.facilities, root, 2)
+    # Processing the same delivery again (a retried job) must not count it twice.
     refreshed = incremental.merge_disease_delivery(spark, raw.disease.where(~first), raw.facilities, root, 2)
     full = silver.health_mart(
         silver.disease_by_state_year(staging.stage_disease(raw.disease)),
