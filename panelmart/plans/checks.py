@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from panelmart.functions import composite_key, diagnostic_key, extract_year
 from panelmart.operators.joins import orphan_rows
 from panelmart.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check, evaluate_checks, values_outside
-from panelmart.operators.topk import top_k_per_group
 from panelmart.plans.gold import (
     ADEQUACY_LABELS,
     JOIN_QUALITY_LABELS,

@@ -17,7 +17,6 @@ from panelmart.plans.gold import (
     STATE_HEALTH_RANKINGS_SQL,
     TIER_LABELS,
     YOY_TRENDS_SQL,
-    complete_rows,
     risk_tier,
 )
 from panelmart.plans.reports import AT_RISK_TIERS

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
+
 
 from panelmart.plans import gold, reports, silver, staging
 from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, MORTALITY_SCHEMA
