@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-
 from panelmart.plans import gold, reports, silver, staging
 from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, MORTALITY_SCHEMA
 
