@@ -271,13 +271,29 @@ def persistent_risk_states(spark: SparkSession, root: str) -> DataFrame:
 
 # Checks and diagnostics ---------------------------------------------------
 
+def _share_small(df: DataFrame) -> DataFrame:
+    """Materialise a small model once so that several consumers read it instead of rebuilding it.
+
+    Used for the state-year rollup, whose size is bounded by states x years.
+    The copy goes to the session's checkpoint folder (a reliable checkpoint,
+    which also cuts the lineage); without one the model stays lazy.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The eight models as lazy DataFrames, each defined once so later plans share their subtrees."""
+    """The eight models as DataFrames for checks over several models.
+
+    The district rows are staged lazily (their checks need one scan); the
+    state-year rollup that the mart and gold models read is shared.
+    """
     raw = _raw(spark, root)
     stg_d = staging.stage_disease(raw.disease)
     stg_f = staging.stage_facilities(raw.facilities)
     stg_m = staging.stage_mortality(raw.mortality)
-    mart_d = silver.disease_by_state_year(stg_d)
+    mart_d = _share_small(silver.disease_by_state_year(stg_d))
     mart_f = silver.facilities_by_state_year(stg_f)
     mart = silver.health_mart(mart_d, mart_f)
     return {

@@ -116,15 +116,23 @@ def api_per_phc_rank(rankings: DataFrame) -> DataFrame:
 
 
 def tier_transitions(rankings: DataFrame) -> DataFrame:
-    """Counts of tier pairs between each state's ranked year and its next ranked year."""
-    triples = rankings.select("state", "year", "risk_tier").distinct()
-    order = Window.partitionBy("state").orderBy("year")
-    years = triples.select("state", "year").distinct().withColumn("_i", F.row_number().over(order))
-    indexed = triples.join(years, ["state", "year"])
-    src = indexed.select("state", F.col("_i").alias("_from_i"), F.col("risk_tier").alias("from_tier"))
-    dst = indexed.select("state", (F.col("_i") - 1).alias("_from_i"), F.col("risk_tier").alias("to_tier"))
-    return src.join(dst, ["state", "_from_i"]).groupBy("from_tier", "to_tier").agg(
-        F.count(F.lit(1)).alias("transitions")
+    """Counts of tier pairs between each state's ranked year and its next ranked year.
+
+    Each state-year's tiers are gathered into a set (at most the four tier
+    labels, so bounded), the next year's set comes from ``lead`` over the
+    state's years, and every tier of a year is paired with every tier of the
+    next year. One pass over the rankings, no self-join.
+    """
+    per_year = rankings.groupBy("state", "year").agg(F.collect_set("risk_tier").alias("tiers"))
+    nxt = F.lead("tiers").over(Window.partitionBy("state").orderBy("year"))
+    pairs = per_year.select(F.col("tiers").alias("from_tiers"), nxt.alias("to_tiers")).where(
+        F.col("to_tiers").isNotNull()
+    )
+    return (
+        pairs.select(F.explode("from_tiers").alias("from_tier"), "to_tiers")
+        .select("from_tier", F.explode("to_tiers").alias("to_tier"))
+        .groupBy("from_tier", "to_tier")
+        .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
 
