@@ -75,39 +75,27 @@ def rollup_from_partials(partials: DataFrame) -> DataFrame:
     return agg.withColumn("state_year_key", composite_key("state", "year"))
 
 
-def state_year_rollup_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
+def state_year_rollup_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the state-year disease rollup as raw rows stream in.
 
     The streaming aggregation keeps running sums per (state, year, district)
-    in the checkpointed state store; each micro-batch writes the keys it
-    updated under its batch id (an idempotent overwrite, so a replayed batch
-    cannot count twice). The rollup takes the latest value of every key and
-    folds the districts into state-years, so late rows for an old year
-    update that year's row.
+    in the checkpointed state store. In complete mode every micro-batch
+    receives the whole current state, folds the districts into state-years
+    and overwrites the rollup table, so late rows for an old year update that
+    year's row, and a replayed batch rewrites the same table. The state holds
+    one row per district-year, far fewer than the raw rows.
     """
     partials = _district_partials(
         staging.stage_disease(read_release_stream(spark, source_dir, DISEASE_SCHEMA, max_files_per_trigger))
     )
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{state_dir}/batch_id={batch_id}"
-        )
+    def write_rollup(batch: DataFrame, batch_id: int) -> None:
+        rollup_from_partials(batch).write.mode("overwrite").parquet(output_dir)
 
-    _run(partials.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(write_updates))
-    return rollup_from_partials(latest_per_key(spark.read.parquet(state_dir)))
-
-
-def latest_per_key(updates: DataFrame) -> DataFrame:
-    """The most recent update of each (state, year, district) key."""
-    keys = ["state_clean", "year", "district_clean"]
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    _run(partials.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(write_rollup))
+    return spark.read.parquet(output_dir)
 
 
 def null_key_monitor_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
