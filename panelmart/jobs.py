@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
 
-Every job reads the raw releases under ``root`` and returns a lazy DataFrame;
-nothing is collected to the Spark driver. Writing jobs (landing, publishing,
-streaming, incremental refresh) live in their own modules and take explicit
-output locations.
+Every job reads the raw releases under ``root`` and returns a DataFrame;
+nothing is collected to the Spark driver. ``build_all_models`` publishes
+under the session's shared folder; landing, streaming and the incremental
+refresh live in their own modules and take explicit locations.
 """
 
 from __future__ import annotations

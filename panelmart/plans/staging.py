@@ -91,8 +91,8 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED, keep: tuple[str, ..
     ``keep`` names raw columns to carry along unchanged (for audits that pair
     staged values with their raw source).
 
-    The normalised state gets its own projection so that the 32 repair rules
-    read one computed value instead of re-running the regular expressions.
+    The normalised state is computed once per row (``with_computed_name``)
+    and the 32 repair rules read that value.
     """
     norm = _normalizer(cleaning)
     named = with_computed_name(raw, "_state_norm", norm(F.col("State"))).select(
