@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Field values read as missing.
 NA_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null")
@@ -21,10 +22,15 @@ INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def csv_scan(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a CSV file or folder with a header row and quoted fields; every column as verbatim text."""
+def csv_scan(spark: SparkSession, path: str, multiline: bool = False, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV file or folder with a header row and quoted fields; every column as verbatim text.
+
+    A declared ``schema`` skips reading the header for names and is checked
+    against it; without one, every column is read as text.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')

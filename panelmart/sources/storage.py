@@ -31,12 +31,16 @@ def job_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/panelmart/{job}"
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+def publish(spark: SparkSession, df: DataFrame, root: str | None, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``root/name`` (replacing an earlier copy) and register it as ``name``.
 
     Returns the published table read back, so later models read the written
-    files rather than recomputing their inputs.
+    files rather than recomputing their inputs. Without ``root`` the
+    DataFrame is only registered as a view (nothing is written).
     """
+    if root is None:
+        df.createOrReplaceTempView(name)
+        return df
     path = f"{root.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(path)
     table = spark.read.parquet(path)
