@@ -99,3 +99,43 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
     )
     left, right = match_multisets(rows_of(refreshed), rows_of(full), 1.01e-4)
     assert not left and not right
+
+
+def test_landing_round_trip_of_a_raw_table(spark, sf001, scratch_dir):
+    """Raw table -> CSV -> landed Parquet gives back the same rows, with missing-value tokens as NULL."""
+    from panelmart.sources.landing import NA_TOKENS
+    from panelmart.sources.raw import read_raw
+
+    raw = read_raw(spark, sf001, "mortality_estimates")
+    csv_path = os.path.join(scratch_dir, "mortality.csv")
+    (raw.write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_path))
+    land_raw_tables(spark, {"mortality_estimates": csv_path}, os.path.join(scratch_dir, "landed"))
+    landed = spark.read.parquet(os.path.join(scratch_dir, "landed", "mortality_estimates.parquet"))
+    assert landed.columns == raw.columns
+    landed_types = dict(landed.dtypes)
+
+    def expect(c: str, t: str):
+        col = F.col(c)
+        if t == "string":
+            col = F.when(col.isin(*NA_TOKENS), None).otherwise(col)
+            # A text column whose remaining values are all numbers lands as a number.
+            return col.cast(landed_types[c]).alias(c)
+        if t == "double":
+            return F.when(~F.isnan(col), col).alias(c)
+        return col.alias(c)
+
+    expected = raw.select(*[expect(c, t) for c, t in raw.dtypes])
+    same(landed, expected)
+
+
+def test_mortality_stream_stops_on_out_of_range_year(spark, scratch_dir):
+    import pytest
+
+    from panelmart.sources.raw import MORTALITY_SCHEMA
+
+    src = os.path.join(scratch_dir, "src")
+    spark.createDataFrame([("AAA", 2 ** 40, 10, "Malaria", "BTSX", 1.0, "1.5", 100.0)], MORTALITY_SCHEMA) \
+        .write.parquet(src)
+    with pytest.raises(Exception):
+        streaming.stage_mortality_stream(spark, src, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
