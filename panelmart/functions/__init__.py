@@ -8,6 +8,7 @@ from panelmart.functions.names import (
     clean_name,
     normalize_name,
     matches_any_rule,
+    repaired_state,
 )
 from panelmart.functions.parsing import extract_year, parse_decimal, whole_count, is_decimal_text
 from panelmart.functions.rounding import round_half_away
@@ -25,6 +26,7 @@ __all__ = [
     "matches_any_rule",
     "normalize_name",
     "parse_decimal",
+    "repaired_state",
     "round_half_away",
     "whole_count",
 ]

@@ -108,6 +108,26 @@ def canonical_name(c: Column | str, rules: tuple[tuple[str, str], ...] = STATE_R
     return expr.otherwise(c)
 
 
+def repaired_state(raw: Column | str, normalized: Column | str,
+                   rules: tuple[tuple[str, str], ...] = STATE_RULES) -> Column:
+    """Canonical state from a raw name and its normalised form, written so Catalyst can prove its NULLs.
+
+    Equal to ``canonical_name(normalized)``: the normalisation of a non-NULL
+    name is never NULL. Spelling that out (a raw-NULL test outside, an
+    ``ELSE coalesce(normalized, '')`` inside) lets the optimizer simplify
+    ``state_clean IS NOT NULL`` to ``State IS NOT NULL``, which reaches the
+    Parquet scan. Written as a bare CASE, that filter would instead be pushed
+    below the projection and expanded into the rules with the normalisation's
+    regular expressions inlined into every branch.
+    """
+    raw, normalized = _as_col(raw), _as_col(normalized)
+    expr = None
+    for fragment, name in rules:
+        cond = normalized.contains(fragment)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return F.when(raw.isNotNull(), expr.otherwise(F.coalesce(normalized, F.lit(""))))
+
+
 def matches_any_rule(c: Column | str, rules: tuple[tuple[str, str], ...] = STATE_RULES) -> Column:
     """True when any rule fragment occurs in the name (NULL for a NULL name)."""
     c = _as_col(c)

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.functions import (
-    canonical_name,
     clean_name,
     composite_key,
     extract_year,
     lineage_id,
     normalize_name,
     parse_decimal,
+    repaired_state,
     whole_count,
 )
 from panelmart.plans.sqltext import (
@@ -66,20 +66,6 @@ def _normalizer(cleaning: str):
     raise ValueError(f"unknown name cleaning {cleaning!r}")
 
 
-def with_computed_name(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Append a normalised name column that later filters read as a computed value.
-
-    The value comes out of a one-element ``explode`` (a Generate node).
-    Without it, Catalyst pushes a filter such as ``state_clean IS NOT NULL``
-    below the projection and rewrites it into the 32 repair rules with the
-    regular expressions inlined into every branch, about thirty times the
-    per-row work. Filters on raw columns still reach the Parquet scan, and
-    filters on the district name simplify to a test of the raw column because
-    every function in its normalisation returns NULL only for NULL input.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def _typed(df: DataFrame, raw: str) -> Column:
     dtype = dict(df.dtypes)[raw]
     return parse_decimal(F.col(raw), "string" if dtype == "string" else dtype)
@@ -91,19 +77,21 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED, keep: tuple[str, ..
     ``keep`` names raw columns to carry along unchanged (for audits that pair
     staged values with their raw source).
 
-    The normalised state is computed once per row (``with_computed_name``)
-    and the 32 repair rules read that value.
+    The normalised state is computed once in its own projection and the 32
+    repair rules read that value (see ``repaired_state`` for why filters on
+    the repaired name stay cheap).
     """
     norm = _normalizer(cleaning)
-    named = with_computed_name(raw, "_state_norm", norm(F.col("State"))).select(
-        "_state_norm",
+    named = raw.select(
+        F.col("State").alias("_state_raw"),
+        norm(F.col("State")).alias("_state_norm"),
         norm(F.col("District")).alias("district_clean"),
         extract_year(F.col("Year")).alias("year"),
         *[_typed(raw, src).alias(dst) for src, dst in DISEASE_MEASURES],
         *keep,
     )
     return (
-        named.withColumn("state_clean", canonical_name(F.col("_state_norm")))
+        named.withColumn("state_clean", repaired_state("_state_raw", "_state_norm"))
         .select(
             "state_clean",
             "district_clean",
@@ -119,14 +107,15 @@ def stage_disease(raw: DataFrame, cleaning: str = PUBLISHED, keep: tuple[str, ..
 def stage_facilities(raw: DataFrame, cleaning: str = PUBLISHED) -> DataFrame:
     """Facility rows with repaired state, year, whole-number counts and a state-year key."""
     norm = _normalizer(cleaning)
-    named = with_computed_name(raw, "_state_norm", norm(F.col("State"))).select(
-        "_state_norm",
+    named = raw.select(
+        F.col("State").alias("_state_raw"),
+        norm(F.col("State")).alias("_state_norm"),
         F.col("Country").alias("country"),
         extract_year(F.col("Year")).alias("year"),
         *[whole_count(F.col(src)).alias(dst) for src, dst in FACILITY_COUNTS],
     )
     return (
-        named.withColumn("state_clean", canonical_name(F.col("_state_norm")))
+        named.withColumn("state_clean", repaired_state("_state_raw", "_state_norm"))
         .select(
             "state_clean",
             "country",

@@ -113,3 +113,18 @@ def test_rank_by_value_matches_brute_force_on_odd_values(spark):
         before = sum(1 for w in same if key(w) < key(v))
         expected.append((g, str(v), 1 + before))
     assert got == sorted(expected)
+
+
+def test_repaired_state_equals_plain_repair(spark):
+    from panelmart.functions import repaired_state
+
+    df = one_col(spark, ["West Bengal", "Goa", None, "", "  ", "\\sOrissa", "The Dadra and Nagar Haveli"])
+    rows = df.select(canonical_name(normalize_name("x")), repaired_state("x", normalize_name("x"))).collect()
+    assert all(a == b for a, b in rows)
+
+
+def test_null_state_filter_reaches_the_scan(spark, sf001):
+    from panelmart import jobs
+
+    text = jobs.disease_by_state_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(State)" in text
