@@ -27,9 +27,6 @@ class Check:
     kind: str
     values: tuple[str, ...] = ()
 
-    @property
-    def alias(self) -> str:
-        return f"{self.kind}__{self.column}"
 
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
@@ -54,35 +51,41 @@ def values_outside(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFr
 
 
 def evaluate_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: model, column_name, check_name, failures, passed."""
+    """One row per check: model, column_name, check_name, failures, passed.
+
+    Each check's failure count is an aggregate named by the check's position;
+    literal maps turn the position back into the column and check names, so
+    any column name works.
+    """
     parts: list[DataFrame] = []
     for model in dict.fromkeys(c.model for c in checks):
         df = models[model]
-        mine = [c for c in checks if c.model == model]
+        mine = [(f"check_{i}", c) for i, c in enumerate(checks) if c.model == model]
         aggs = []
-        for c in mine:
+        for name, c in mine:
             col = F.col(c.column)
             if c.kind == NOT_NULL:
-                aggs.append(F.count(F.when(col.isNull(), 1)).alias(c.alias))
+                aggs.append(F.count(F.when(col.isNull(), 1)).alias(name))
             elif c.kind == ACCEPTED_VALUES:
-                aggs.append(F.count_distinct(F.when(col.isNotNull() & ~col.isin(*c.values), col)).alias(c.alias))
+                aggs.append(F.count_distinct(F.when(col.isNotNull() & ~col.isin(*c.values), col)).alias(name))
         if aggs:
             row = df.agg(*aggs)
-            stacked = row.unpivot([], [a.alias for a in mine if a.kind != UNIQUE], "check", "failures")
+            stacked = row.unpivot([], [name for name, c in mine if c.kind != UNIQUE], "check", "failures")
             parts.append(stacked.select(F.lit(model).alias("model"), "check", F.col("failures").cast("long")))
-        for c in mine:
+        for name, c in mine:
             if c.kind == UNIQUE:
                 dup = repeated_values(df, c.column).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(dup.select(F.lit(model).alias("model"), F.lit(c.alias).alias("check"),
+                parts.append(dup.select(F.lit(model).alias("model"), F.lit(name).alias("check"),
                                         F.col("failures").cast("long")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    kind_col = F.split(F.col("check"), "__")
+    column_of = F.create_map(*[x for i, c in enumerate(checks) for x in (F.lit(f"check_{i}"), F.lit(c.column))])
+    kind_of = F.create_map(*[x for i, c in enumerate(checks) for x in (F.lit(f"check_{i}"), F.lit(c.kind))])
     return out.select(
         "model",
-        F.element_at(kind_col, 2).alias("column_name"),
-        F.element_at(kind_col, 1).alias("check_name"),
+        column_of[F.col("check")].alias("column_name"),
+        kind_of[F.col("check")].alias("check_name"),
         "failures",
         (F.col("failures") == 0).alias("passed"),
     )
