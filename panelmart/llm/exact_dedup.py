@@ -75,11 +75,18 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns and unchanged text.
+    """One row of ``docs`` for each distinct text: that with the smallest id, with all its columns as they were.
 
-    Every column is kept. Rows that repeat the winner's id and text wholly or
-    in part all stay when ids are not unique, since nothing tells them apart.
+    Of rows that repeat both id and text, any one stays.
     """
     kept = exact_duplicates(docs, id_column, text_column).where("kept").select(
-        F.col("doc_id").alias("kept_doc_id")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["kept_doc_id"]), "left_semi")
+        F.col("text_sha256").alias("_sha"), F.col("doc_id").isNull().alias("_no_id"),
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")).distinct()
+    keyed = docs.withColumns({
+        "_sha": F.sha2(normalised_text(F.col(text_column)), 256), "_no_id": F.col(id_column).isNull(),
+        "_id": F.coalesce(F.col(id_column).cast("string"), F.lit(""))})
+    same = Window.partitionBy("_sha", "_no_id", "_id").orderBy(F.lit(0))
+    return (
+        keyed.join(kept, ["_sha", "_no_id", "_id"], "left_semi")
+        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
+    )

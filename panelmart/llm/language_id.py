@@ -190,6 +190,20 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in a language of the model with a score of ``least`` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [
+                counts is not None and bool(model.languages) and float(model.probabilities(counts).max()) >= least
+                for part in column_slices(iter([batch])) for counts in gram_counts(part)
+            ]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A fixed fold of each document, from the checksum of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

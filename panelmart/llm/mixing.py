@@ -67,21 +67,21 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequence[float] = (3, 1, 2),
                 share: float = 1.5, most_epochs: float = 2.0, seed: int = 17) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken``.
+    """One row per document: ``doc_id, size, source_size, target, taken, draw``.
 
     ``size`` is the number of words; ``taken`` the words that the mix takes from
     the document, repeats counted. Each source's ``taken`` adds up to its target,
     rounded down: the document at which the budget ends is taken in part.
     ``quality`` (``doc_id, weight``, one row per id) makes documents of higher
     weight likelier in the fractional epoch; documents without a positive weight
-    count 1. The draw depends on seed, id and text only, so reruns agree.
+    count 1. ``draw``, from which a document's key follows, depends on seed, id
+    and text only, so reruns agree.
 
     Null text has size 0, and documents of size 0 are never taken. A null source
     is a source of its own. Repeated rows are documents like any other. Further
     columns are ignored. An empty table gives an empty result.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw(seed).alias("draw"))
     sized = stored(sized, "document-sizes")
     weight = F.lit(1.0)
     drawn = sized
@@ -111,7 +111,25 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequ
         drawn.withColumn("before", before)
         .join(offsets, F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_number")))
         .select("doc_id", "size", "source_size", "target",
-                (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken"))
+                (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken"), "draw")
+    )
+
+
+def draw(seed: int) -> Column:
+    """A document's place on the grid of random numbers."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17, **shares) -> DataFrame:
+    """The documents of the mix, whole and with all their columns, each as often as ``mix_sources`` takes it.
+
+    The document at which a source's budget ends is taken whole too.
+    """
+    copies = mix_sources(docs, quality, seed=seed, **shares).where("taken > 0").groupBy(F.col("draw").alias("_draw")).agg(
+        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    return (
+        docs.withColumn("_draw", draw(seed)).join(copies, "_draw")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
     )
 
 
