@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.llm import byte_bpe, exact_dedup, fingerprints, language_id, mixing, secrets, token_files, toxicity
+from panelmart.llm import byte_bpe, exact_dedup, fingerprints, language_id, mixing, repeated_spans, secrets, token_files, toxicity
 from panelmart.llm.shared import new_folder
 
 
@@ -85,5 +85,5 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of each document without passages that occur elsewhere."""
-    raise NotImplementedError
+    """How much of each document stays when all passages of 35 words or more that occur elsewhere go."""
+    return repeated_spans.repeat_digests(_table(spark, root, "documents"), 35)
