@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.llm import byte_bpe, exact_dedup, fingerprints, language_id, mixing, repeated_spans, secrets, token_files, toxicity
+from panelmart.llm import byte_bpe, exact_dedup, fingerprints, jaccard_join, language_id, mixing, repeated_spans, secrets, token_files, toxicity
 from panelmart.llm.shared import new_folder
 
 
@@ -80,8 +80,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents that share most of their four-word sequences."""
-    raise NotImplementedError
+    """Groups of documents that have at least 85 percent of their four-word sequences in common."""
+    return jaccard_join.near_duplicates(_table(spark, root, "documents"), n=4, percent=85)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -4,31 +4,24 @@ Every run of ``k`` words is an edge of the corpus's de Bruijn graph. An edge
 that starts at two places or more is repeated, and neighbouring repeated edges of
 a document compact to one path: a passage that occurs elsewhere too.
 
-Documents are dealt into chunks of a few megabytes. A chunk sends its distinct
-edges, as packed hashes, to the buckets that divide all hashes; a bucket tells
-each chunk which of its edges other chunks have as well; and the chunk, joined
-with these answers, finds the places of its repeated edges in its own texts. So
-a passage that a large part of the corpus shares is sent once per chunk, and no
-list of its places is ever gathered.
+Which edges are repeated is found by comparing packed hashes between chunks of
+the corpus (``packed_hashes``). Each chunk, joined with the answers, then finds
+the places of its repeated edges in its own texts, so no list of the places of
+a common passage is ever gathered.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from panelmart.llm.packed_hashes import SENT, in_chunks, received, shared_hashes, to_buckets
 from panelmart.llm.text_bytes import Words, column_slices, find_words, hash_ranges, hash_words, text_bytes
 
-CHUNK_BYTES = 4 << 20
-BUCKET_BYTES = 12 << 20
-
-
 def edges(data: np.ndarray, words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each run of ``k`` words within one text, and the run's hash."""
     left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.starts))  # words up to the text's end
@@ -36,15 +29,6 @@ def edges(data: np.ndarray, words: Words, k: int) -> tuple[np.ndarray, np.ndarra
     return starts, hash_ranges(hash_words(data, words), starts, starts + k)
 
 
-def pack(hashes: np.ndarray) -> bytes:
-    """Sorted 64-bit hashes byte by byte, highest bytes first; these hardly differ, so they compress."""
-    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(">u8").ravel().astype(np.uint64)
-
-
 def covered(starts: np.ndarray, k: int, count: int) -> np.ndarray:
     """Which of ``count`` words lie on a path of repeated edges that start at ``starts``."""
     steps = np.zeros(count + 1, np.int64)
@@ -80,41 +64,23 @@ def repeat_digests(docs: DataFrame, k: int) -> DataFrame:
 
 
 def _removed(docs: DataFrame, k: int, schema: StructType, finish) -> DataFrame:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, buckets = -(-size // CHUNK_BYTES) or 1, -(-size // BUCKET_BYTES) or 1
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
-    dealt = docs.select("doc_id", "text", chunk.alias("chunk")).repartition("chunk")
+    dealt, buckets = in_chunks(docs)
 
     def send(table: pa.Table) -> pa.Table:
-        """A chunk's distinct edges, one row for each bucket."""
+        """A chunk's distinct edges."""
         found = [np.empty(0, np.uint64)]
         for batch in column_slices(table.to_batches()):
             data, offsets = text_bytes(batch["text"])
             found.append(np.unique(edges(data, find_words(data, offsets), k)[1]))
-        distinct = np.unique(np.concatenate(found))
-        width = (1 << 64) // buckets + 1
-        cuts = np.searchsorted(distinct, np.array([i * width for i in range(1, buckets)], np.uint64))
-        parts = [(i, pack(part)) for i, part in enumerate(np.split(distinct, cuts)) if len(part)]
-        return pa.table({
-            "chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int32()),
-            "bucket": pa.array([i for i, _ in parts], pa.int32()), "edges": pa.array([e for _, e in parts], pa.binary())})
-
-    def compare(table: pa.Table) -> pa.Table:
-        """For each chunk of a bucket, the edges that another chunk has too."""
-        sent = [unpack(e.as_buffer()) for e in table["edges"]]
-        ordered = np.sort(np.concatenate(sent))
-        shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        answers = [part[np.isin(part, shared, assume_unique=True)] for part in sent]
-        return pa.table({"chunk": table["chunk"], "shared": pa.array([pack(a) for a in answers], pa.binary())})
+        return to_buckets(table["chunk"][0].as_py(), np.unique(np.concatenate(found)), buckets)
 
     def remove(texts: pa.Table, answers: pa.Table) -> pa.Table:
         """The words of a chunk's texts that no repeated edge covers."""
-        shared = [unpack(s.as_buffer()) for s in answers["shared"]]
         slices = [(batch["doc_id"], *text_bytes(batch["text"])) for batch in column_slices(texts.to_batches())]
         words = [find_words(data, offsets) for _, data, offsets in slices]
         runs = [edges(data, found, k) for (_, data, _), found in zip(slices, words)]
         own = np.sort(np.concatenate([h for _, h in runs] or [np.empty(0, np.uint64)]))
-        repeated = np.unique(np.concatenate([*shared, own[1:][own[1:] == own[:-1]]]))
+        repeated = np.unique(np.concatenate([received(answers)[0], own[1:][own[1:] == own[:-1]]]))
         rows: list[list] = [[], [], [], []]
         for (doc_ids, data, _), found, (starts, hashes) in zip(slices, words, runs):
             gone = covered(starts[np.isin(hashes, repeated)], k, len(found.starts))
@@ -130,8 +96,5 @@ def _removed(docs: DataFrame, k: int, schema: StructType, finish) -> DataFrame:
         types = [texts["doc_id"].type, pa.int64(), pa.int64(), pa.string()]
         return pa.Table.from_arrays([pa.array(r, t) for r, t in zip(rows, types)], schema.names)
 
-    sent = dealt.groupBy("chunk").applyInArrow(send, StructType([
-        StructField("chunk", IntegerType()), StructField("bucket", IntegerType()), StructField("edges", BinaryType())]))
-    answers = sent.groupBy("bucket").applyInArrow(compare, StructType([
-        StructField("chunk", IntegerType()), StructField("shared", BinaryType())]))
+    answers = shared_hashes(dealt.groupBy("chunk").applyInArrow(send, SENT))
     return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(remove, schema)
