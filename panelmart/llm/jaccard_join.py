@@ -50,7 +50,7 @@ def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``doc_id, n_grams, set_id, grams`` for each document.
 
     ``grams`` are the n-grams that other documents have as well, in the order of
-    the corpus: by the number of chunks that have them, then by hash. It is null,
+    the corpus: by the number of chunks that have them, in steps, then by hash. It is null,
     like ``set_id``, where no other set can reach the similarity.
     """
     dealt, buckets = in_chunks(docs)
@@ -64,18 +64,18 @@ def ordered_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         StructField("set_id", LongType()), StructField("grams", ArrayType(LongType()))])
 
     def order(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        shared, chunks = received(answers)
+        shared, spread = received(answers)
         doc_ids, sets = [], []
         for batch in column_slices(texts.to_batches()):
             doc_ids += batch["doc_id"].to_pylist()
             sets += gram_sets(batch, n)
         distinct, number, here = np.unique(
             np.concatenate([np.empty(0, np.uint64), *sets]), return_inverse=True, return_counts=True)
-        spread = np.ones(len(distinct), np.uint64)
-        spread[np.searchsorted(distinct, shared)] = np.minimum(chunks, (1 << 20) - 1)
-        # Twenty bits for the number of chunks and 43 of the hash make a number that sorts as the order does.
-        place = ((spread << np.uint64(43)) | (distinct >> np.uint64(21))).astype(np.int64)
-        place[(spread == 1) & (here == 1)] = -1
+        level = np.zeros(len(distinct), np.uint64)
+        level[np.searchsorted(distinct, shared)] = spread
+        # Seven bits for the spread and 56 of the hash make a number that sorts as the order does.
+        place = ((level << np.uint64(56)) | (distinct >> np.uint64(8))).astype(np.int64)
+        place[(level == 0) & (here == 1)] = -1
         ends = np.cumsum([0, *map(len, sets)])
         set_ids, grams = [], []
         for grams_of, start, end in zip(sets, ends, ends[1:]):
@@ -163,18 +163,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     prefix = F.col("n_grams") - F.ceil(F.col("n_grams") * percent / 100) + 1
     leads = stored(sets.select(
         "set_id", "n_grams", unshared.alias("unshared"),
-        F.explode(F.slice("grams", F.lit(1), (prefix - unshared).cast("int"))).alias("gram")), "leading-grams")
+        F.posexplode(F.slice("grams", F.lit(1), (prefix - unshared).cast("int"))).alias("place", "gram"),
+    ).select("set_id", "n_grams", "gram", (F.col("unshared") + F.col("place")).alias("before")), "leading-grams")
     quarters = [F.get("grams", (F.size("grams") * i / FRAGMENTS).cast("int")).cast("double").alias(f"cut{i}") for i in range(1, FRAGMENTS)]
     found = sets.select(*quarters).approxQuantile([f"cut{i}" for i in range(1, FRAGMENTS)], [0.5], 0.05)
     cuts = sorted(int(c[0]) for c in found if c)
 
     def possible(a: str, b: str) -> Column:
-        """Neither side's unshared n-grams are in the other set, which bounds the overlap."""
-        most = F.least(F.col(f"{a}.n_grams") - F.col(f"{a}.unshared"), F.col(f"{b}.n_grams") - F.col(f"{b}.unshared"))
+        """Seen from the first n-gram in common, what comes before it on either side is not in the other set."""
+        most = F.least(F.col(f"{a}.n_grams") - F.col(f"{a}.before"), F.col(f"{b}.n_grams") - F.col(f"{b}.before"))
         return similar(most, F.col(f"{a}.n_grams"), F.col(f"{b}.n_grams"), percent)
 
     centres = stored(leads.groupBy("gram").agg(
-        F.min(F.struct("unshared", "n_grams", "set_id")).alias("centre"), F.count(F.lit(1)).alias("sets")
+        F.min(F.struct("before", "n_grams", "set_id")).alias("centre"), F.count(F.lit(1)).alias("sets")
     ).where("sets > 1").select("gram", "centre.*"), "centres")
     near_centre = leads.alias("a").join(centres.alias("b"), "gram").where(
         (F.col("a.set_id") != F.col("b.set_id")) & possible("a", "b")

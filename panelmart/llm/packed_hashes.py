@@ -45,30 +45,33 @@ def to_buckets(chunk: int, hashes: np.ndarray, buckets: int) -> pa.Table:
 
 
 SENT = StructType([StructField("chunk", IntegerType()), StructField("bucket", IntegerType()), StructField("hashes", BinaryType())])
-SHARED = StructType([StructField("chunk", IntegerType()), StructField("shared", BinaryType()), StructField("chunks", BinaryType())])
+SHARED = StructType([StructField("chunk", IntegerType()), StructField("shared", BinaryType()), StructField("spread", BinaryType())])
 
 
 def shared_hashes(sent: DataFrame) -> DataFrame:
-    """``chunk, shared, chunks``: hashes that other chunks have as well, and how many chunks have each (32-bit integers)."""
+    """``chunk, shared, spread``: hashes that other chunks have as well, and how widely each is spread.
+
+    The spread is a byte: four times the binary logarithm of the number of chunks.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         parts = [unpack(h.as_buffer()) for h in table["hashes"]]
         distinct, counts = np.unique(np.concatenate(parts), return_counts=True)
-        shared, counts = distinct[counts > 1], counts[counts > 1].astype("<u4")
+        shared, counts = distinct[counts > 1], (4 * np.log2(counts[counts > 1])).astype(np.uint8)
         rows = []
         for part in parts:
             place = np.minimum(np.searchsorted(shared, part), max(len(shared) - 1, 0))
             found = shared[place] == part if len(shared) else np.zeros(len(part), bool)
             rows.append((pack(part[found]), counts[place[found]].tobytes()))
         return pa.table({"chunk": table["chunk"], "shared": pa.array([a for a, _ in rows], pa.binary()),
-                         "chunks": pa.array([b for _, b in rows], pa.binary())})
+                         "spread": pa.array([b for _, b in rows], pa.binary())})
 
     return sent.groupBy("bucket").applyInArrow(compare, SHARED)
 
 
 def received(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The shared hashes of one chunk, sorted, and in how many chunks each occurs."""
+    """The shared hashes of one chunk, sorted, and the spread of each."""
     hashes = np.concatenate([np.empty(0, np.uint64), *(unpack(s.as_buffer()) for s in answers["shared"])])
-    chunks = np.concatenate([np.empty(0, "<u4"), *(np.frombuffer(c.as_buffer(), "<u4") for c in answers["chunks"])])
+    spread = np.concatenate([np.empty(0, np.uint8), *(np.frombuffer(s.as_buffer(), np.uint8) for s in answers["spread"])])
     order = np.argsort(hashes)
-    return hashes[order], chunks[order]
+    return hashes[order], spread[order]
