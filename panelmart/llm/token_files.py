@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, LongType, StructField, StructType
 
 from panelmart.llm.remembered import Remembered
-from panelmart.llm.text_bytes import binary_array, column_slices, find_words, text_bytes
+from panelmart.llm.text_bytes import IS_SPACE, binary_array, column_slices, find_words, text_bytes
 
 BLOCK_TOKENS = 1 << 20
 
@@ -57,11 +57,12 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
 
 def rank_by_frequency(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, most frequent first, and the place of each id in that list."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    return distinct[order], rank[place.ravel()]
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    ordered = distinct[np.argsort(-counts[distinct], kind="stable")]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[ordered] = np.arange(len(ordered))
+    return ordered, rank[ids]
 
 
 class WordEncoder:
@@ -94,16 +95,20 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
+def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, ignores_case: bool = False) -> None:
     """Encode all documents in ascending doc_id order, each followed by ``end_id``, and write them to ``path``.
 
-    The tokenizer must drop white space and never join what it separates.
+    The tokenizer must drop white space and never join what it separates;
+    ``ignores_case`` says that it also puts A-Z in lower case, which saves work.
     Texts are encoded whole and without special tokens; null counts as empty, so
     such a document is just the end id. Documents without an id come first;
     those that share an id follow each other in no fixed order. Further columns
     are ignored. An empty table gives files without blocks.
     """
     id_type = docs.schema["doc_id"].dataType
+    alike = np.where(IS_SPACE, 0x20, np.arange(256)).astype(np.uint8)  # bytes that make no difference to the tokenizer
+    if ignores_case:
+        alike[65:91] += 32
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
@@ -123,6 +128,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
         for batch in column_slices(batches):
             data, offsets = text_bytes(batch["text"])
             starts = find_words(data, offsets).starts
+            data = alike[data]
             first_word = np.searchsorted(starts, offsets)
             if len(starts):
                 pieces = binary_array(np.concatenate([[0], starts[1:], [len(data)]]), data)  # words with the space behind them
