@@ -192,11 +192,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     ).select(F.least("a.set_id", "b.set_id").alias("left"), F.greatest("a.set_id", "b.set_id").alias("right")).distinct()
     links = links.unionAll(linked(apart, sets, cuts, percent))
 
-    members = documents.join(components(links).toDF("set_id", "component"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    smallest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return members.join(smallest, "component", "left").select(
-        "doc_id", F.col("n_grams").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
+    # Ids are summed up by set before sets meet in their components, so copies of one text don't gather anywhere.
+    members = stored(documents.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("smallest")).join(
+        components(links).toDF("set_id", "component"), "set_id", "left"
+    ).withColumn("component", F.coalesce("component", "set_id")), "members")
+    smallest = members.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    by_set = members.join(smallest, "component").select("set_id", "component_id")
+    return documents.join(by_set, "set_id", "left").select(
+        "doc_id", F.col("n_grams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -26,7 +26,8 @@ class Remembered:
         if len(self.pieces) > self.most:
             self.pieces, self.results = pa.array([], pa.large_binary()), []
         places = pc.index_in(pieces, value_set=self.pieces)
-        new = pieces.filter(pc.is_null(places))
+        unknown = pc.is_null(places)
+        new = pieces.filter(unknown)
         if not len(new) and self.results:
             return np.asarray(places)
         chunks = [self.encode(new.slice(at, self.at_once)) for at in range(0, max(len(new), 1), self.at_once)]
@@ -34,8 +35,10 @@ class Remembered:
         self.results = [
             pa.concat_arrays([*([old] if len(old) else []), *parts]) for old, parts in zip(known, zip(*chunks))
         ]
+        found = np.array(pc.fill_null(places, 0))
+        found[np.asarray(unknown)] = np.arange(len(new)) + len(self.pieces)
         self.pieces = pa.concat_arrays([self.pieces, new])
-        return np.asarray(pc.index_in(pieces, value_set=self.pieces))
+        return found
 
     def joined(self, pieces: pa.LargeBinaryArray, first_piece: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each result: those of all pieces side by side, and the offsets of the texts that begin at ``first_piece``."""

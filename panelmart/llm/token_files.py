@@ -82,7 +82,7 @@ class WordEncoder:
         ids, counts = [], []
         for group, encoding in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
             begins = np.cumsum([0, *(len(text) + 1 for text in group)])
-            at = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+            at = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
             counts.append(np.diff(np.searchsorted(at, begins)))
             ids.append(np.array(encoding.ids, "<u4"))
         ends = np.cumsum(np.concatenate([[0], *counts])) * 4
