@@ -42,10 +42,12 @@ def fingerprint(texts: Sequence[str]) -> np.ndarray:
     words = find_words(data, offsets)
     hashes, document = hash_words(data, words), words.documents()
     breaks = np.cumsum(data == 0x0A)[words.starts] if len(data) else np.empty(0, np.int64)
-    runs = hashes.copy()
+    runs = hashes
     for back in range(1, RUN_WORDS):
+        earlier = np.zeros_like(hashes)
         together = (document[back:] == document[:-back]) & (breaks[back:] == breaks[:-back])
-        runs[back:] = mixed(runs[back:] + np.where(together, hashes[:-back], np.uint64(0)) * np.uint64(2 * back + 1))
+        earlier[back:][together] = hashes[:-back][together]
+        runs = mixed(runs + earlier * np.uint64(2 * back + 1))
     lanes = document * SIGNED + (runs % np.uint64(SIGNED)).astype(np.int64)
     signs = np.where(runs >> np.uint64(63), 1.0, -1.0)
     signed = np.bincount(lanes, signs, len(texts) * SIGNED).astype(np.int64).astype(np.uint16)
