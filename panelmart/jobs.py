@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.plans import audits, build, checks, districts, gold, mortality, panel, reports, silver, staging
 from panelmart.sources import RawTables
-from panelmart.sources.storage import job_root
+from panelmart.sources.storage import job_root, stored
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -325,18 +325,6 @@ def persistent_risk_states(spark: SparkSession, root: str) -> DataFrame:
 
 # Checks and diagnostics ---------------------------------------------------
 
-def _share_small(df: DataFrame) -> DataFrame:
-    """Materialise a small model once so that several consumers read it instead of rebuilding it.
-
-    Used for the state-year rollup, whose size is bounded by states x years.
-    The copy goes to the session's checkpoint folder (a reliable checkpoint,
-    which also cuts the lineage); without one the model stays lazy.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The eight models as DataFrames for checks over several models.
 
@@ -347,7 +335,7 @@ def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     stg_d = staging.stage_disease(raw.disease)
     stg_f = staging.stage_facilities(raw.facilities)
     stg_m = staging.stage_mortality(raw.mortality)
-    mart_d = _share_small(silver.disease_by_state_year(stg_d))
+    mart_d = stored(silver.disease_by_state_year(stg_d), "disease-by-state-year")
     mart_f = silver.facilities_by_state_year(stg_f)
     mart = silver.health_mart(mart_d, mart_f)
     return {
@@ -419,3 +407,8 @@ def district_reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
 def facility_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per facility row: urban share of PHCs, CHCs per PHC and sub-centres per PHC (NULL without PHCs)."""
     return panel.facility_mix(facilities_by_state_year(spark, root))
+
+
+def facility_density_per_district(spark: SparkSession, root: str) -> DataFrame:
+    """Facility totals of each state-year per reporting district, to compare states of different size."""
+    return panel.facility_density_per_district(health_mart(spark, root))

@@ -28,7 +28,6 @@ class Check:
     values: tuple[str, ...] = ()
 
 
-
 def null_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows where the column is NULL."""
     return df.where(F.col(column).isNull())

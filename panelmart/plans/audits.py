@@ -21,15 +21,6 @@ from panelmart.functions import (
     whole_count,
 )
 from panelmart.plans.staging import FACILITY_COUNTS, stage_disease
-from panelmart.plans.sqltext import (
-    canon_sql,
-    clean_sql,
-    is_decimal_sql,
-    norm_sql,
-    rule_hit_sql,
-    whole_sql,
-    year_sql,
-)
 from panelmart.sources.raw import DISEASE, FACILITIES, MORTALITY
 
 DISEASE_MEASURE_COLUMNS = (
@@ -179,84 +170,6 @@ def fuzzy_state_matching(disease: DataFrame, facilities: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# SQL restatement (DuckDB): the same rules written independently, for tests.
-
-
-def _both_counts_sql(column: str) -> str:
-    return f"""
-SELECT coalesce(d.v, f.v) AS v, coalesce(d.n, 0) AS disease_rows, coalesce(f.n, 0) AS facility_rows
-FROM (SELECT {column} AS v, count(*) AS n FROM disease_incidence WHERE {column} IS NOT NULL GROUP BY 1) d
-FULL OUTER JOIN (SELECT {column} AS v, count(*) AS n FROM phc_facilities WHERE {column} IS NOT NULL GROUP BY 1) f
-ON d.v = f.v"""
-
-
-CANONICAL_STATE_NAMES_SQL = f"""
-SELECT v AS raw_state, {norm_sql('v')} AS normalized, {canon_sql(norm_sql('v'))} AS canonical, disease_rows, facility_rows
-FROM ({_both_counts_sql('State')}) s"""
-
-UNMAPPED_STATE_NAMES_SQL = f"""
-SELECT n AS normalized, count(*) AS raw_spellings, CAST(sum(disease_rows) AS BIGINT) AS disease_rows,
-  CAST(sum(facility_rows) AS BIGINT) AS facility_rows
-FROM (SELECT {norm_sql('v')} AS n, disease_rows, facility_rows FROM ({_both_counts_sql('State')}) s) x
-WHERE NOT {rule_hit_sql('n')}
-GROUP BY n"""
-
-YEAR_LABEL_AUDIT_SQL = f"""
-SELECT v AS raw_label, {year_sql('v')} AS year, disease_rows, facility_rows FROM ({_both_counts_sql('Year')}) s"""
-
-UNPARSABLE_MEASURE_VALUES_SQL = f"""
-SELECT 'disease_incidence' AS table_name, 'falciparum_share_pct' AS column_name, falciparum_share_pct AS raw_value,
-  count(*) AS occurrences
-FROM disease_incidence
-WHERE falciparum_share_pct IS NOT NULL AND NOT {is_decimal_sql('falciparum_share_pct')} GROUP BY falciparum_share_pct
-UNION ALL
-SELECT 'mortality_estimates', 'VAL_DTHS_RATE100K_NUMERIC', VAL_DTHS_RATE100K_NUMERIC, count(*)
-FROM mortality_estimates
-WHERE VAL_DTHS_RATE100K_NUMERIC IS NOT NULL AND NOT {is_decimal_sql('VAL_DTHS_RATE100K_NUMERIC')}
-GROUP BY VAL_DTHS_RATE100K_NUMERIC"""
-
-
-def _dup_sql(table: str) -> str:
-    return f"""
-SELECT '{table}' AS table_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
-  CAST(coalesce(sum(CASE WHEN n > 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS duplicate_groups,
-  CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS surplus_rows
-FROM (SELECT COLUMNS(*), count(*) AS n FROM {table} GROUP BY ALL) g"""
-
-
-DUPLICATE_RAW_ROWS_SQL = " UNION ALL ".join(_dup_sql(t) for t in (DISEASE, FACILITIES, MORTALITY))
-
-CONFLICTING_RESTATEMENTS_SQL = """
-SELECT State AS state, District AS district, Year AS year_label, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions
-FROM (SELECT State, District, Year, falciparum_share_pct, annual_parasite_incidence, annual_blood_exam_rate,
-        slide_positivity_rate, annual_falciparum_incidence, count(*) AS n
-      FROM disease_incidence GROUP BY ALL) v
-GROUP BY State, District, Year HAVING count(*) >= 2"""
-
-FRACTIONAL_FACILITY_COUNTS_SQL = " UNION ALL ".join(
-    f"""SELECT State AS state, Year AS year_label, '{src}' AS column_name, {src} AS raw_value,
-  {whole_sql(src)} AS rounded FROM phc_facilities
-  WHERE {src} IS NOT NULL AND NOT isnan({src}) AND {src} <> round_even({src}, 0)"""
-    for src, _ in FACILITY_COUNTS
-)
 
-DISTRICT_NAME_COLLISIONS_SQL = f"""
-SELECT state_clean, district_clean, count(*) AS raw_names, CAST(sum(n) AS BIGINT) AS rows
-FROM (SELECT {canon_sql(norm_sql('State'))} AS state_clean, {norm_sql('District')} AS district_clean, District,
-        count(*) AS n
-      FROM disease_incidence GROUP BY ALL) s
-WHERE state_clean IS NOT NULL AND district_clean IS NOT NULL
-GROUP BY state_clean, district_clean HAVING count(*) >= 2"""
 
 _OFFICIAL_VALUES = ", ".join(f"('{n}')" for n in OFFICIAL_STATE_NAMES)
-
-FUZZY_STATE_MATCHING_SQL = f"""
-SELECT raw_state, cleaned, arg_min(name, d * 1000 + rk) AS nearest, CAST(min(d) AS INTEGER) AS distance,
-  any_value(rows) AS rows
-FROM (
-  SELECT s.v AS raw_state, {clean_sql('s.v')} AS cleaned, o.name,
-    levenshtein({clean_sql('s.v')}, o.name) AS d, o.rk, s.disease_rows + s.facility_rows AS rows
-  FROM ({_both_counts_sql('State')}) s,
-       (SELECT name, row_number() OVER (ORDER BY name) AS rk FROM (VALUES {_OFFICIAL_VALUES}) t(name)) o
-) x
-GROUP BY raw_state, cleaned"""

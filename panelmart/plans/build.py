@@ -51,16 +51,3 @@ def build_all_models(spark: SparkSession, raw: RawTables, target_root: str) -> D
         part = built[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
-
-
-# ---------------------------------------------------------------------------
-# SQL restatement (DuckDB): the same rules written independently, for tests.
-
-def _model_sql() -> dict[str, str]:
-    from panelmart.plans.checks import _MODEL_SQL
-    return _MODEL_SQL
-
-
-BUILD_ALL_MODELS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS model, count(*) AS row_count FROM ({sql}) m" for name, sql in _model_sql().items()
-)

@@ -10,17 +10,7 @@ from pyspark.sql import functions as F
 from panelmart.functions import composite_key, diagnostic_key, extract_year
 from panelmart.operators.joins import orphan_rows
 from panelmart.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Check, evaluate_checks, values_outside
-from panelmart.plans.gold import (
-    ADEQUACY_LABELS,
-    JOIN_QUALITY_LABELS,
-    STATE_HEALTH_RANKINGS_SQL,
-    TIER_LABELS,
-    TREND_LABELS,
-    YOY_TRENDS_SQL,
-)
-from panelmart.plans.silver import DISEASE_BY_STATE_YEAR_SQL, FACILITIES_BY_STATE_YEAR_SQL, HEALTH_MART_SQL
-from panelmart.plans.sqltext import key_sql, year_sql
-from panelmart.plans.staging import STAGE_DISEASE_SQL, STAGE_FACILITIES_SQL, STAGE_MORTALITY_SQL
+from panelmart.plans.gold import ADEQUACY_LABELS, JOIN_QUALITY_LABELS, TIER_LABELS, TREND_LABELS
 
 # Published model names.
 STG_DISEASE = "stg_ndap_disease"
@@ -137,78 +127,3 @@ def top_orphan_keys(disease: DataFrame, facilities: DataFrame, k: int = 50) -> D
         F.count(F.lit(1)).alias("occurrences")
     )
     return counts.orderBy(F.col("occurrences").desc(), "facility_id").limit(k)
-
-
-# ---------------------------------------------------------------------------
-# SQL restatement (DuckDB): the same rules written independently, for tests.
-
-_MODEL_SQL = {
-    STG_DISEASE: STAGE_DISEASE_SQL, STG_FACILITIES: STAGE_FACILITIES_SQL, STG_MORTALITY: STAGE_MORTALITY_SQL,
-    MART_DISEASE: DISEASE_BY_STATE_YEAR_SQL, MART_FACILITIES: FACILITIES_BY_STATE_YEAR_SQL, MART: HEALTH_MART_SQL,
-    RANKINGS: STATE_HEALTH_RANKINGS_SQL, TRENDS: YOY_TRENDS_SQL,
-}
-
-
-def _check_sql(c: Check) -> str:
-    src = f"({_MODEL_SQL[c.model]}) m"
-    if c.kind == NOT_NULL:
-        n = f"(SELECT count(*) FROM {src} WHERE {c.column} IS NULL)"
-    elif c.kind == UNIQUE:
-        n = (f"(SELECT count(*) FROM (SELECT {c.column} FROM {src} WHERE {c.column} IS NOT NULL "
-             f"GROUP BY {c.column} HAVING count(*) > 1) d)")
-    else:
-        allowed = ", ".join(f"'{v}'" for v in c.values)
-        n = f"(SELECT count(DISTINCT {c.column}) FROM {src} WHERE {c.column} NOT IN ({allowed}))"
-    return (f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, '{c.kind}' AS check_name, "
-            f"CAST({n} AS BIGINT) AS failures, {n} = 0 AS passed")
-
-
-DATA_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_check_sql(c) for c in DECLARED_CHECKS)
-
-UNIQUE_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS model, state_year_key, count(*) AS occurrences FROM ({_MODEL_SQL[m]}) x "
-    f"WHERE state_year_key IS NOT NULL GROUP BY state_year_key HAVING count(*) > 1"
-    for m in (MART_DISEASE, MART_FACILITIES)
-)
-
-ACCEPTED_VALUE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c.model}' AS model, '{c.column}' AS column_name, {c.column} AS value, count(*) AS occurrences "
-    f"FROM ({_MODEL_SQL[c.model]}) x WHERE {c.column} IS NOT NULL AND {c.column} NOT IN "
-    f"({', '.join(repr(v) for v in c.values)}) GROUP BY {c.column}"
-    for c in DECLARED_CHECKS if c.kind == ACCEPTED_VALUES
-)
-
-ORPHAN_DISEASE_ROWS_SQL = f"""
-SELECT state_clean, district_clean, year, {key_sql('state_clean', 'year')} AS state_year_key, api
-FROM ({STAGE_DISEASE_SQL}) d
-WHERE {key_sql('state_clean', 'year')} NOT IN (SELECT facility_id FROM ({STAGE_FACILITIES_SQL}) f
-                                               WHERE facility_id IS NOT NULL)"""
-
-ORPHAN_SUMMARY_SAME_GRAIN_SQL = f"""
-SELECT count(DISTINCT state_year_key) AS missing_distinct_child_keys, count(*) AS missing_rows
-FROM ({ORPHAN_DISEASE_ROWS_SQL}) o"""
-
-FACILITY_YEARS_WITHOUT_DISEASE_SQL = f"""
-SELECT facility_id, any_value(state_clean) AS state_clean, any_value(year) AS year, count(*) AS occurrences
-FROM ({STAGE_FACILITIES_SQL}) f
-WHERE facility_id NOT IN (SELECT {key_sql('state_clean', 'year')} FROM ({STAGE_DISEASE_SQL}) d)
-GROUP BY facility_id"""
-
-
-def _dk_sql(expr: str) -> str:
-    return (
-        "lower(regexp_replace(regexp_replace(trim(" + expr + ", ' '), '\\\\s+', ' '), '[^a-z0-9| ]', ''))"
-    )
-
-
-_DIAG_ORPHANS_SQL = f"""
-SELECT {_dk_sql("coalesce(State, '') || '|' || coalesce(District, '')")} AS facility_id FROM disease_incidence
-WHERE {_dk_sql("coalesce(State, '') || '|' || coalesce(District, '')")} NOT IN (
-  SELECT {_dk_sql("coalesce(State, '') || '|' || coalesce(" + year_sql('Year') + ", '')")} FROM phc_facilities)"""
-
-ORPHAN_KEY_SUMMARY_SQL = f"""
-SELECT count(DISTINCT facility_id) AS missing_distinct_child_keys, count(*) AS missing_rows FROM ({_DIAG_ORPHANS_SQL}) o"""
-
-TOP_ORPHAN_KEYS_SQL = f"""
-SELECT facility_id, count(*) AS occurrences FROM ({_DIAG_ORPHANS_SQL}) o
-GROUP BY facility_id ORDER BY occurrences DESC, facility_id LIMIT 50"""

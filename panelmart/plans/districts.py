@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.operators.topk import rank_rows_by_value, top_k_per_group
-from panelmart.plans.staging import STAGE_DISEASE_SQL
 
 # Parasite-incidence bands aligned with the risk-tier thresholds, first match:
 # (band, upper bound inclusive or None).
@@ -114,7 +113,7 @@ def districts_per_state(stg: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("district_clean").alias("districts"),
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("year").alias("years"),
+            F.size(F.collect_set("year")).cast("long").alias("years"),  # a state has few period labels
             F.min(named_year).alias("first_year"),
             F.max(named_year).alias("last_year"),
         )
@@ -158,54 +157,10 @@ def approx_api_quantiles(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# SQL restatement (DuckDB): the same rules written independently, for tests.
 
 _NAMED_YEARS = """state_clean IS NOT NULL AND district_clean IS NOT NULL AND year IS NOT NULL AND year <> ''
   AND api IS NOT NULL AND NOT isnan(api)"""
 
-DISTRICT_RANK_IN_STATE_YEAR_SQL = f"""
-SELECT state_clean, year, district_clean, api,
-  CAST(rank() OVER (PARTITION BY state_clean, year ORDER BY api DESC NULLS LAST) AS BIGINT) AS district_rank
-FROM ({STAGE_DISEASE_SQL}) s WHERE state_clean IS NOT NULL AND year IS NOT NULL"""
-
-TOP_BURDEN_DISTRICTS_SQL = f"""
-SELECT year, CAST(position AS INTEGER) AS position, state_clean, district_clean, api FROM (
-  SELECT year, state_clean, district_clean, api,
-    row_number() OVER (PARTITION BY year ORDER BY api DESC, state_clean, district_clean) AS position
-  FROM (SELECT year, state_clean, district_clean, max(api) AS api FROM ({STAGE_DISEASE_SQL}) s
-        WHERE {_NAMED_YEARS} GROUP BY ALL) d
-) t WHERE position <= 10"""
-
-DISTRICT_YOY_CHANGE_SQL = f"""
-SELECT state_clean, district_clean, year, api, api_prev, api - api_prev AS api_change FROM (
-  SELECT *, lag(api) OVER (PARTITION BY state_clean, district_clean ORDER BY year) AS api_prev
-  FROM (SELECT state_clean, district_clean, year, avg(api) AS api FROM ({STAGE_DISEASE_SQL}) s
-        WHERE {_NAMED_YEARS} GROUP BY ALL) d
-) t"""
-
-ZERO_INCIDENCE_DISTRICTS_SQL = f"""
-SELECT state_clean, district_clean, count(DISTINCT year) AS years_reported
-FROM ({STAGE_DISEASE_SQL}) s
-WHERE state_clean IS NOT NULL AND district_clean IS NOT NULL AND api IS NOT NULL
-GROUP BY state_clean, district_clean
-HAVING sum(CASE WHEN api <> 0 OR isnan(api) THEN 1 ELSE 0 END) = 0"""
-
-REPORTING_COMPLETENESS_SQL = f"""
-SELECT state_clean, year, count(*) AS rows, count(api) AS api_reported, 1.0::DOUBLE - count(api) / count(*) AS api_missing_share
-FROM ({STAGE_DISEASE_SQL}) s WHERE state_clean IS NOT NULL AND year IS NOT NULL GROUP BY state_clean, year"""
-
-API_DISTRIBUTION_BY_YEAR_SQL = f"""
-SELECT year, band, count(*) AS rows FROM (
-  SELECT year, CASE WHEN api < 0 THEN 'negative' WHEN api <= 0 THEN 'zero' WHEN api <= 0.1 THEN 'to_0_1'
-    WHEN api <= 0.5 THEN 'to_0_5' WHEN api <= 1 THEN 'to_1' ELSE 'above_1' END AS band
-  FROM ({STAGE_DISEASE_SQL}) s WHERE year IS NOT NULL AND api IS NOT NULL AND NOT isnan(api)
-) b GROUP BY year, band"""
-
-DISTRICTS_PER_STATE_SQL = f"""
-SELECT state_clean, count(DISTINCT district_clean) AS districts, count(*) AS rows, count(DISTINCT year) AS years,
-  min(CASE WHEN year <> '' THEN year END) AS first_year, max(CASE WHEN year <> '' THEN year END) AS last_year
-FROM ({STAGE_DISEASE_SQL}) s WHERE state_clean IS NOT NULL GROUP BY state_clean"""
-
 
 def district_reporting_gaps(stg: DataFrame) -> DataFrame:
     """Per district: first and last reported calendar year, years reported and years missing in between.
@@ -224,12 +179,3 @@ def district_reporting_gaps(stg: DataFrame) -> DataFrame:
              F.count_distinct("y").alias("years_reported"))
         .withColumn("missing_years", (F.col("last_year") - F.col("first_year") + 1 - F.col("years_reported")).cast("long"))
     )
-
-
-DISTRICT_REPORTING_GAPS_SQL = f"""
-SELECT state_clean, district_clean, min(y) AS first_year, max(y) AS last_year, count(DISTINCT y) AS years_reported,
-  CAST(max(y) - min(y) + 1 - count(DISTINCT y) AS BIGINT) AS missing_years
-FROM (SELECT state_clean, district_clean, TRY_CAST(year AS INTEGER) AS y FROM ({STAGE_DISEASE_SQL}) s
-      WHERE state_clean IS NOT NULL AND district_clean IS NOT NULL AND year <> '') t
-WHERE y IS NOT NULL
-GROUP BY state_clean, district_clean"""

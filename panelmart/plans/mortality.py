@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from panelmart.functions import is_decimal_text, parse_decimal
 from panelmart.operators.topk import top_k_per_group
-from panelmart.plans.sqltext import decimal_sql, is_decimal_sql
-from panelmart.plans.staging import STAGE_MORTALITY_SQL
 
 # Sex codes and the rate column each one feeds.
 SEX_COLUMNS: tuple[tuple[str, str], ...] = (("BTSX", "both_sexes"), ("FMLE", "female"), ("MLE", "male"))
@@ -126,8 +124,9 @@ def mortality_country_coverage(mortality: DataFrame) -> DataFrame:
     """Per country: years, causes, rows, and rates that are missing or unreadable."""
     text = F.col(RATE_TEXT)
     return mortality.groupBy(F.col("DIM_COUNTRY_CODE").alias("country_iso")).agg(
-        F.count_distinct("DIM_YEAR_CODE").alias("years"),
-        F.count_distinct("DIM_GHECAUSE_CODE").alias("causes"),
+        # Years and causes are few, so their sets stay small.
+        F.size(F.collect_set("DIM_YEAR_CODE")).cast("long").alias("years"),
+        F.size(F.collect_set("DIM_GHECAUSE_CODE")).cast("long").alias("causes"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(text.isNull(), 1).otherwise(0)).cast("long").alias("null_rates"),
         F.sum(F.when(text.isNotNull() & ~is_decimal_text(text), 1).otherwise(0)).cast("long").alias("unreadable_rates"),
@@ -155,88 +154,3 @@ def approx_cause_rate_median(mortality: DataFrame, accuracy: int = 10000) -> Dat
         F.count(F.lit(1)).alias("countries"),
         F.percentile_approx("both_sexes", 0.5, accuracy).alias("median_rate"),
     )
-
-
-# ---------------------------------------------------------------------------
-# SQL restatement (DuckDB): the same rules written independently, for tests.
-
-_RATED_SQL = f"""
-SELECT DIM_COUNTRY_CODE AS country_iso, DIM_YEAR_CODE AS year, DIM_GHECAUSE_CODE AS cause_code,
-  upper(trim(DIM_SEX_CODE, ' ')) AS sex, {decimal_sql(RATE_TEXT)} AS rate
-FROM mortality_estimates"""
-
-MORTALITY_RATES_BY_SEX_SQL = f"""
-SELECT country_iso, year, cause_code,
-  avg(CASE WHEN sex = 'BTSX' THEN rate END) AS both_sexes,
-  avg(CASE WHEN sex = 'FMLE' THEN rate END) AS female,
-  avg(CASE WHEN sex = 'MLE' THEN rate END) AS male
-FROM ({_RATED_SQL}) r WHERE year IS NOT NULL AND rate IS NOT NULL AND sex IN ('BTSX', 'FMLE', 'MLE')
-GROUP BY country_iso, year, cause_code"""
-
-TOP_CAUSES_PER_COUNTRY_YEAR_SQL = f"""
-SELECT country_iso, year, CAST(position AS INTEGER) AS position, cause_code, both_sexes AS rate FROM (
-  SELECT *, row_number() OVER (PARTITION BY country_iso, year ORDER BY both_sexes DESC, cause_code) AS position
-  FROM ({MORTALITY_RATES_BY_SEX_SQL}) c WHERE both_sexes IS NOT NULL AND NOT isnan(both_sexes)
-) t WHERE position <= 5"""
-
-MORTALITY_YOY_CHANGE_SQL = f"""
-SELECT country_iso, cause_code, sex, year, rate, rate_prev, rate - rate_prev AS change,
-  CASE WHEN rate_prev > 0 THEN (rate - rate_prev) / rate_prev * 100 END AS pct_change
-FROM (
-  SELECT *, lag(rate) OVER (PARTITION BY country_iso, cause_code, sex ORDER BY year) AS rate_prev
-  FROM (SELECT country_iso, cause_code, sex, year, avg(rate) AS rate FROM ({_RATED_SQL}) r
-        WHERE year IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate) GROUP BY ALL) s
-) t"""
-
-MORTALITY_SEX_GAP_SQL = f"""
-SELECT country_iso, year, cause_code, male, female, male - female AS gap,
-  CASE WHEN female > 0 THEN male / female END AS ratio
-FROM ({MORTALITY_RATES_BY_SEX_SQL}) c WHERE male IS NOT NULL AND female IS NOT NULL"""
-
-CAUSE_TITLE_VARIANTS_SQL = """
-SELECT a.cause_code, a.rows, a.titles, a.folded_titles, m.title AS main_title
-FROM (
-  SELECT cause_code, CAST(sum(n) AS BIGINT) AS rows, count(title) AS titles,
-    count(DISTINCT lower(trim(title, ' '))) AS folded_titles
-  FROM (SELECT DIM_GHECAUSE_CODE AS cause_code, DIM_GHECAUSE_TITLE AS title, count(*) AS n
-        FROM mortality_estimates GROUP BY ALL) t
-  GROUP BY cause_code
-) a LEFT JOIN (
-  SELECT cause_code, title FROM (
-    SELECT cause_code, title, row_number() OVER (PARTITION BY cause_code ORDER BY n DESC, title) AS rk
-    FROM (SELECT DIM_GHECAUSE_CODE AS cause_code, DIM_GHECAUSE_TITLE AS title, count(*) AS n
-          FROM mortality_estimates WHERE DIM_GHECAUSE_TITLE IS NOT NULL GROUP BY ALL) t
-  ) r WHERE rk = 1
-) m ON a.cause_code IS NOT DISTINCT FROM m.cause_code"""
-
-CAUSE_GLOBAL_TREND_SQL = """
-SELECT cause_code, year, countries, deaths, population,
-  CASE WHEN population <> 0 THEN deaths / population * 100000 END AS rate
-FROM (
-  SELECT DIM_GHECAUSE_CODE AS cause_code, DIM_YEAR_CODE AS year, count(DISTINCT DIM_COUNTRY_CODE) AS countries,
-    sum(VAL_DTHS_COUNT_NUMERIC) AS deaths, sum(ATTR_POPULATION_NUMERIC) AS population
-  FROM mortality_estimates
-  WHERE DIM_YEAR_CODE IS NOT NULL AND upper(trim(DIM_SEX_CODE, ' ')) = 'BTSX'
-    AND VAL_DTHS_COUNT_NUMERIC IS NOT NULL AND ATTR_POPULATION_NUMERIC IS NOT NULL
-  GROUP BY ALL
-) g"""
-
-MORTALITY_COUNTRY_COVERAGE_SQL = f"""
-SELECT DIM_COUNTRY_CODE AS country_iso, count(DISTINCT DIM_YEAR_CODE) AS years,
-  count(DISTINCT DIM_GHECAUSE_CODE) AS causes, count(*) AS rows,
-  CAST(sum(CASE WHEN {RATE_TEXT} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_rates,
-  CAST(sum(CASE WHEN {RATE_TEXT} IS NOT NULL AND NOT {is_decimal_sql(RATE_TEXT)} THEN 1 ELSE 0 END) AS BIGINT)
-    AS unreadable_rates,
-  min(DIM_YEAR_CODE) AS first_year, max(DIM_YEAR_CODE) AS last_year
-FROM mortality_estimates GROUP BY DIM_COUNTRY_CODE"""
-
-MORTALITY_CONFLICTING_VALUES_SQL = f"""
-SELECT country_iso, year, cause_code, sex, CAST(sum(n) AS BIGINT) AS rows, count(text) AS versions
-FROM (SELECT DIM_COUNTRY_CODE AS country_iso, DIM_YEAR_CODE AS year, DIM_GHECAUSE_CODE AS cause_code,
-        upper(trim(DIM_SEX_CODE, ' ')) AS sex, {RATE_TEXT} AS text, count(*) AS n
-      FROM mortality_estimates GROUP BY ALL) t
-GROUP BY country_iso, year, cause_code, sex HAVING count(text) >= 2"""
-
-RAW_ID_COLLISIONS_SQL = f"""
-SELECT raw_id, count(*) AS rows, count(DISTINCT sex) AS sexes FROM ({STAGE_MORTALITY_SQL}) s
-GROUP BY raw_id HAVING count(*) >= 2"""

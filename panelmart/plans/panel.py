@@ -12,15 +12,8 @@ from pyspark.sql import functions as F
 from panelmart.operators.regression import linear_fit
 from panelmart.operators.sequences import longest_runs
 from panelmart.operators.windows import rank_desc
-from panelmart.plans.gold import (
-    ADEQUACY_LABELS,
-    STATE_HEALTH_RANKINGS_SQL,
-    TIER_LABELS,
-    YOY_TRENDS_SQL,
-    risk_tier,
-)
+from panelmart.plans.gold import ADEQUACY_LABELS, TIER_LABELS, risk_tier
 from panelmart.plans.reports import AT_RISK_TIERS
-from panelmart.plans.silver import FACILITIES_BY_STATE_YEAR_SQL, HEALTH_MART_SQL
 
 
 def _count_if(cond) -> F.Column:
@@ -158,90 +151,6 @@ def api_trend_forecast(trends: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# SQL restatement (DuckDB): the same rules written independently, for tests.
-
-NATIONAL_YEAR_SUMMARY_SQL = f"""
-SELECT m.year, m.states, m.complete_rows, coalesce(g.ranked_rows, 0) AS ranked_rows, g.mean_api,
-  coalesce(g.critical, 0) AS critical, coalesce(g.high, 0) AS high, coalesce(g.moderate, 0) AS moderate,
-  coalesce(g.low, 0) AS low
-FROM (SELECT year, count(DISTINCT state) AS states,
-        CAST(sum(CASE WHEN join_quality = 'complete' THEN 1 ELSE 0 END) AS BIGINT) AS complete_rows
-      FROM ({HEALTH_MART_SQL}) x WHERE year IS NOT NULL GROUP BY year) m
-LEFT JOIN (SELECT year, count(*) AS ranked_rows, avg(avg_annual_parasite_incidence) AS mean_api,
-        count(*) FILTER (WHERE risk_tier = 'CRITICAL') AS critical, count(*) FILTER (WHERE risk_tier = 'HIGH') AS high,
-        count(*) FILTER (WHERE risk_tier = 'MODERATE') AS moderate, count(*) FILTER (WHERE risk_tier = 'LOW') AS low
-      FROM ({STATE_HEALTH_RANKINGS_SQL}) r GROUP BY year) g ON m.year = g.year"""
-
-STATE_MULTI_YEAR_PROFILE_SQL = f"""
-SELECT state, count(DISTINCT year) AS years, avg(api) AS mean_api, min(api) AS min_api, max(api) AS max_api,
-  min(year) AS first_year, max(year) AS last_year,
-  count(*) FILTER (WHERE trend_direction = 'IMPROVING') AS improving_years,
-  count(*) FILTER (WHERE trend_direction = 'WORSENING') AS worsening_years
-FROM ({YOY_TRENDS_SQL}) t GROUP BY state"""
-
-FACILITY_CAPACITY_TRENDS_SQL = f"""
-SELECT state, year, rows, total_phc, total_subcenters, total_chc,
-  total_phc - lag(total_phc) OVER w AS phc_change,
-  total_subcenters - lag(total_subcenters) OVER w AS subcenter_change,
-  total_chc - lag(total_chc) OVER w AS chc_change
-FROM (SELECT state, year, count(*) AS rows, max(total_phc) AS total_phc, max(total_subcenters) AS total_subcenters,
-        max(total_chc) AS total_chc FROM ({FACILITIES_BY_STATE_YEAR_SQL}) f GROUP BY state, year) g
-WINDOW w AS (PARTITION BY state ORDER BY year)"""
-
-JOIN_QUALITY_BY_STATE_SQL = f"""
-SELECT state, count(*) FILTER (WHERE join_quality = 'complete') AS complete_rows,
-  count(*) FILTER (WHERE join_quality = 'no_phc_data') AS no_phc_data_rows,
-  count(*) FILTER (WHERE join_quality = 'no_disease_data') AS no_disease_data_rows,
-  count(*) FILTER (WHERE join_quality = 'complete') / count(*) AS complete_share
-FROM ({HEALTH_MART_SQL}) m GROUP BY state"""
-
-RESOURCE_GAP_SUMMARY_SQL = f"""
-SELECT state, count(*) FILTER (WHERE resource_adequacy = 'UNDER_RESOURCED') AS under_resourced,
-  count(*) FILTER (WHERE resource_adequacy = 'RECOVERING') AS recovering,
-  count(*) FILTER (WHERE resource_adequacy = 'ADEQUATE') AS adequate,
-  max(CASE WHEN resource_adequacy = 'UNDER_RESOURCED' THEN year END) AS last_under_resourced_year
-FROM ({YOY_TRENDS_SQL}) t GROUP BY state"""
-
-BURDEN_SCORE_RANK_SQL = f"""
-SELECT state, year, burden_score,
-  CAST(rank() OVER (PARTITION BY year ORDER BY burden_score DESC NULLS LAST) AS BIGINT) AS burden_score_rank,
-  burden_rank_in_year
-FROM ({STATE_HEALTH_RANKINGS_SQL}) r"""
-
-API_PER_PHC_RANK_SQL = f"""
-SELECT state, year, api_per_phc, total_phc,
-  CAST(rank() OVER (PARTITION BY year ORDER BY api_per_phc DESC NULLS LAST) AS BIGINT) AS api_per_phc_rank
-FROM ({STATE_HEALTH_RANKINGS_SQL}) r"""
-
-TIER_TRANSITIONS_SQL = f"""
-WITH t AS (SELECT DISTINCT state, year, risk_tier FROM ({STATE_HEALTH_RANKINGS_SQL}) r),
-y AS (SELECT state, year, row_number() OVER (PARTITION BY state ORDER BY year) AS i
-      FROM (SELECT DISTINCT state, year FROM t) d),
-ti AS (SELECT t.state, y.i, t.risk_tier FROM t JOIN y ON t.state = y.state AND t.year = y.year)
-SELECT a.risk_tier AS from_tier, b.risk_tier AS to_tier, count(*) AS transitions
-FROM ti a JOIN ti b ON a.state = b.state AND b.i = a.i + 1
-GROUP BY a.risk_tier, b.risk_tier"""
-
-PERSISTENT_RISK_STATES_SQL = f"""
-WITH p AS (SELECT DISTINCT state, CAST(year AS INTEGER) AS y FROM ({STATE_HEALTH_RANKINGS_SQL}) r
-           WHERE risk_tier IN ('CRITICAL', 'HIGH') AND year <> ''),
-runs AS (SELECT state, count(*) AS len, min(y) AS s, max(y) AS e
-         FROM (SELECT state, y, y - row_number() OVER (PARTITION BY state ORDER BY y) AS g FROM p) q
-         GROUP BY state, g)
-SELECT state, CAST(len AS INTEGER) AS longest_run, s AS run_start, e AS run_end FROM (
-  SELECT *, row_number() OVER (PARTITION BY state ORDER BY len DESC, s) AS rk FROM runs
-) z WHERE rk = 1"""
-
-API_TREND_FORECAST_SQL = f"""
-WITH pts AS (SELECT state, TRY_CAST(year AS INTEGER) AS x, api AS y FROM ({YOY_TRENDS_SQL}) t
-             WHERE TRY_CAST(year AS INTEGER) IS NOT NULL),
-f AS (SELECT state, count(*) AS points, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
-        max(x) + 1 AS forecast_year, var_pop(y) AS vy, covar_pop(x, y) AS cxy, var_pop(x) AS vx
-      FROM pts GROUP BY state HAVING count(DISTINCT x) >= 2)
-SELECT state, points, slope, intercept, CAST(forecast_year AS INTEGER) AS forecast_year,
-  intercept + slope * forecast_year AS forecast,
-  CASE WHEN vy <> 0 THEN cxy * cxy / (vx * vy) END AS r2
-FROM f"""
 
 
 def facility_mix(facilities: DataFrame) -> DataFrame:
@@ -259,9 +168,11 @@ def facility_mix(facilities: DataFrame) -> DataFrame:
     )
 
 
-FACILITY_MIX_SQL = f"""
-SELECT state, year, total_phc, total_chc, total_subcenters,
-  CASE WHEN total_phc > 0 THEN phc_urban / total_phc END AS urban_phc_share,
-  CASE WHEN total_phc > 0 THEN total_chc / total_phc END AS chc_per_phc,
-  CASE WHEN total_phc > 0 THEN total_subcenters / total_phc END AS subcenters_per_phc
-FROM ({FACILITIES_BY_STATE_YEAR_SQL}) f"""
+def facility_density_per_district(mart: DataFrame) -> DataFrame:
+    """Sub-centres, PHCs and CHCs per reporting district; NULL where either side of a state-year is unknown."""
+    districts = F.when(F.col("district_count") != 0, F.col("district_count"))
+    totals = {"total_subcenters": "subcenters", "total_phc": "phc", "total_chc": "chc"}
+    return mart.select(
+        "state", "year", "district_count", *totals, "join_quality",
+        *[(F.col(total) / districts).alias(f"{kind}_per_district") for total, kind in totals.items()],
+    )

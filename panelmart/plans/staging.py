@@ -20,15 +20,6 @@ from panelmart.functions import (
     repaired_state,
     whole_count,
 )
-from panelmart.plans.sqltext import (
-    canon_sql,
-    clean_sql,
-    decimal_sql,
-    key_sql,
-    norm_sql,
-    whole_sql,
-    year_sql,
-)
 
 # Raw disease measure columns and the names staging gives them.
 DISEASE_MEASURES: tuple[tuple[str, str], ...] = (
@@ -155,50 +146,3 @@ def stage_mortality(raw: DataFrame) -> DataFrame:
         F.lit(MORTALITY_SOURCE).alias("source"),
         lineage_id("DIM_GHECAUSE_TITLE", "DIM_COUNTRY_CODE", year).alias("raw_id"),
     )
-
-
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, raw tables registered as views under their names).
-
-
-def stage_disease_sql(cleaning: str = PUBLISHED) -> str:
-    norm = norm_sql if cleaning == PUBLISHED else clean_sql
-    measures = ",\n  ".join(
-        (decimal_sql(src) if src == "falciparum_share_pct" else f"CAST({src} AS DOUBLE)") + f" AS {dst}"
-        for src, dst in DISEASE_MEASURES
-    )
-    return f"""
-SELECT state_clean, district_clean, {key_sql('state_clean', 'district_clean')} AS facility_id, year,
-  {', '.join(dst for _, dst in DISEASE_MEASURES)}, '{DISEASE_SOURCE}' AS raw_source
-FROM (
-  SELECT {canon_sql('sn')} AS state_clean, dn AS district_clean, {year_sql('Year')} AS year,
-  {measures}
-  FROM (SELECT *, {norm('State')} AS sn, {norm('District')} AS dn FROM disease_incidence) r
-) s"""
-
-
-def stage_facilities_sql(cleaning: str = PUBLISHED) -> str:
-    norm = norm_sql if cleaning == PUBLISHED else clean_sql
-    counts = ", ".join(f"{whole_sql(src)} AS {dst}" for src, dst in FACILITY_COUNTS)
-    return f"""
-SELECT state_clean, country, year, {key_sql('state_clean', 'year')} AS facility_id,
-  {', '.join(dst for _, dst in FACILITY_COUNTS)}, '{FACILITY_SOURCE}' AS raw_source
-FROM (
-  SELECT {canon_sql(norm('State'))} AS state_clean, Country AS country, {year_sql('Year')} AS year, {counts}
-  FROM phc_facilities
-) s"""
-
-
-STAGE_DISEASE_SQL = stage_disease_sql()
-STAGE_DISEASE_CLEAN_NAMES_SQL = stage_disease_sql(CLEAN)
-STAGE_FACILITIES_SQL = stage_facilities_sql()
-STAGE_FACILITIES_CLEAN_NAMES_SQL = stage_facilities_sql(CLEAN)
-
-STAGE_MORTALITY_SQL = f"""
-SELECT DIM_COUNTRY_CODE AS country_iso, CAST(DIM_YEAR_CODE AS INTEGER) AS year,
-  DIM_GHECAUSE_TITLE AS indicator_name, DIM_SEX_CODE AS sex,
-  {decimal_sql('VAL_DTHS_RATE100K_NUMERIC')} AS value, '{MORTALITY_SOURCE}' AS source,
-  coalesce(DIM_GHECAUSE_TITLE, '') || '|' || coalesce(DIM_COUNTRY_CODE, '') || '|'
-    || coalesce(CAST(CAST(DIM_YEAR_CODE AS INTEGER) AS VARCHAR), '') AS raw_id
-FROM mortality_estimates
-WHERE VAL_DTHS_RATE100K_NUMERIC IS NOT NULL"""

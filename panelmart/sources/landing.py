@@ -2,8 +2,8 @@
 
 Every field is read as text first (headers kept exactly, values verbatim).
 Missing-value tokens become NULL, then one distributed pass decides per
-column whether all remaining values are numbers; such columns are cast to
-bigint (all integers) or double, the rest stay text. The landed copy
+column whether all remaining values are numbers; such columns are cast to a
+whole-number type that holds them exactly or to double, the rest stay text. The landed copy
 replaces any previous one.
 """
 
@@ -18,15 +18,21 @@ from pyspark.sql.types import StructType
 # Field values read as missing.
 NA_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null")
 
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Digits that a bigint and a decimal hold whatever their value.
+BIGINT_DIGITS, DECIMAL_DIGITS = 18, 38
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def csv_scan(spark: SparkSession, path: str, multiline: bool = False, schema: StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, line_breaks: bool = True, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file or folder with a header row and quoted fields; every column as verbatim text.
 
     A declared ``schema`` skips reading the header for names and is checked
     against it; without one, every column is read as text.
+
+    Quoted fields may hold line breaks, so each file is read by one task. A
+    caller who knows that there are none can turn ``line_breaks`` off: large
+    files are then split, and a row that does not fit the header fails the job.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     return (
@@ -34,7 +40,8 @@ def csv_scan(spark: SparkSession, path: str, multiline: bool = False, schema: St
         .option("inferSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", multiline)
+        .option("multiLine", line_breaks)
+        .option("mode", "PERMISSIVE" if line_breaks else "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
@@ -48,24 +55,29 @@ def _nullify(c: str) -> F.Column:
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
-    """Per column: 'bigint' when every non-NULL value is an integer, 'double' when every one is a number,
-    else 'string'. One aggregation over the whole table, partial on each task."""
+    """Per column: a whole-number type wide enough for every value when all are integers, 'double' when all are
+    numbers, else 'string'; so are integers that no type holds exactly. One aggregation, partial on each task."""
     aggs = []
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
         aggs.append(F.bool_and(F.coalesce(col.rlike(INTEGER_PATTERN), F.lit(True))).alias(f"i{i}"))
         aggs.append(F.bool_and(F.coalesce(col.rlike(NUMBER_PATTERN), F.lit(True))).alias(f"n{i}"))
+        aggs.append(F.max(F.length(F.regexp_replace(col, "^[+-]", ""))).alias(f"d{i}"))
     row = df.agg(*aggs).first()
     types: dict[str, str] = {}
     for i, c in enumerate(df.columns):
         is_int, is_num = row[f"i{i}"], row[f"n{i}"]
-        types[c] = "bigint" if is_int else ("double" if is_num else "string")
+        digits = row[f"d{i}"] or 0
+        if is_int and digits <= DECIMAL_DIGITS:
+            types[c] = "bigint" if digits <= BIGINT_DIGITS else f"decimal({DECIMAL_DIGITS},0)"
+        else:
+            types[c] = "double" if is_num and not is_int else "string"
     return types
 
 
-def land_csv(spark: SparkSession, src: str, dst: str, multiline: bool = False) -> DataFrame:
+def land_csv(spark: SparkSession, src: str, dst: str, line_breaks: bool = True) -> DataFrame:
     """Land one CSV release at ``dst`` as Parquet with unchanged headers; returns the landed table."""
-    text = csv_scan(spark, src, multiline)
+    text = csv_scan(spark, src, line_breaks)
     cleaned = text.select(*[_nullify(c).alias(c) for c in text.columns])
     types = infer_types(cleaned)
     typed = cleaned.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
@@ -84,10 +96,3 @@ def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], target_root
         )
         out = part if out is None else out.unionByName(part)
     return out
-
-
-# SQL restatement (DuckDB): rows and columns of each raw table.
-LAND_RAW_TABLES_SQL = """
-SELECT 'disease_incidence' AS table_name, count(*) AS row_count, 8 AS column_count FROM disease_incidence
-UNION ALL SELECT 'phc_facilities', count(*), 12 FROM phc_facilities
-UNION ALL SELECT 'mortality_estimates', count(*), 8 FROM mortality_estimates"""

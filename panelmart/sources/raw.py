@@ -49,8 +49,6 @@ MORTALITY_SCHEMA = T.StructType([
     T.StructField("ATTR_POPULATION_NUMERIC", T.DoubleType()),
 ])
 
-SPREAD_TABLES = frozenset({DISEASE})
-
 RAW_SCHEMAS: dict[str, T.StructType] = {
     DISEASE: DISEASE_SCHEMA,
     FACILITIES: FACILITIES_SCHEMA,
@@ -62,36 +60,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one raw table with its declared schema.
-
-    A release stored as few large row groups yields fewer scan tasks than
-    the cluster has cores, and the per-row name repair then runs on a few
-    cores only. With ``spread`` such a scan is redistributed over the default
-    parallelism; a scan that already has enough splits (any large table) is
-    left alone, so no shuffle is added at scale.
-    """
+def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw table, with its declared schema where there is one."""
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    df = reader.parquet(table_path(root, name))
-    if spread:
-        df = spread_small_scan(spark, df)
-    return df
-
-
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Redistribute a file scan over the default parallelism when it has fewer splits than that.
-
-    Rows are hashed on their file path and row index: unique per row, so
-    repeated copies of one row do not pile up in one partition, and
-    deterministic, so a retried task rebuilds the same partitions without the
-    local sort a round-robin repartition needs for that guarantee.
-    """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    return reader.parquet(table_path(root, name))
 
 
 @dataclass
@@ -104,9 +78,7 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            # Only the district table carries heavy per-row work (name repair),
-            # so only its scan is spread when it has too few splits.
-            self._cache[name] = read_raw(self.spark, self.root, name, spread=name in SPREAD_TABLES)
+            self._cache[name] = read_raw(self.spark, self.root, name)
         return self._cache[name]
 
     @property

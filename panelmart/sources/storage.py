@@ -10,6 +10,7 @@ warehouse folder.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +33,24 @@ def job_root(spark: SparkSession, job: str) -> str:
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str | None, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``root/name`` (replacing an earlier copy) and register it as ``name``.
+    """Write ``df`` as Parquet under ``root/name`` and enter it in the catalog as table ``name``, replacing an earlier one.
 
-    Returns the published table read back, so later models read the written
-    files rather than recomputing their inputs. Without ``root`` the
-    DataFrame is only registered as a view (nothing is written).
+    With a persistent catalog other sessions find the table too. Returns the
+    table read back, so later models read the written files rather than
+    recomputing their inputs. Without ``root`` the DataFrame is only registered
+    as a view (nothing is written).
     """
     if root is None:
         df.createOrReplaceTempView(name)
         return df
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
-    table.createOrReplaceTempView(name)
-    return table
+    spark.catalog.dropTempView(name)  # it would hide the table
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and read it back, for several consumers."""
+    path = f"{job_root(df.sparkSession, 'shared')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -116,16 +116,3 @@ def null_key_monitor_stream(spark: SparkSession, source_dir: str, output_dir: st
     return totals.unpivot(["rows"], [f"null_{c}" for c in NOT_NULL_COLUMNS], "column_name", "null_rows").select(
         F.regexp_replace("column_name", "^null_", "").alias("column_name"), "rows", "null_rows"
     )
-
-
-def _null_monitor_sql() -> str:
-    from panelmart.plans.staging import STAGE_DISEASE_SQL
-    return "\nUNION ALL\n".join(
-        f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
-        f"FROM ({STAGE_DISEASE_SQL}) s"
-        for c in NOT_NULL_COLUMNS
-    )
-
-
-# SQL restatement (DuckDB): the monitor's final counts equal these over the whole table.
-STREAMING_NULL_KEY_MONITOR_SQL = _null_monitor_sql()

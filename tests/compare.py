@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables, as multisets.
+"""Compare rows as multisets, with a tolerance for floats.
 
 Floats match within a tolerance: means that sit exactly on a rounding
 midpoint may round either way depending on summation order, so a rounded
@@ -8,22 +8,8 @@ value may differ by one unit in its last place.
 from __future__ import annotations
 
 import math
-import os
 from collections import defaultdict
 
-import duckdb
-
-TABLES = ("disease_incidence", "phc_facilities", "mortality_estimates")
-
-
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
 
 def _flat(v):
     if hasattr(v, "asDict"):
@@ -81,21 +67,3 @@ def match_multisets(a: list[tuple], b: list[tuple], tol: float) -> tuple[list, l
                 left.append(x)
         right.extend(y for i, y in enumerate(ys) if not used[i])
     return left, right
-
-
-def assert_same(df, root: str, sql: str, tol: float = 1.01e-4, ordered: bool = False) -> None:
-    spark_rows = [_flat(tuple(r)) for r in df.collect()]
-    cols, duck = duckdb_rows(root, sql)
-    duck = [_flat(r) for r in duck]
-    assert list(df.columns) == cols, (df.columns, cols)
-    if ordered:
-        assert len(spark_rows) == len(duck)
-        for x, y in zip(spark_rows, duck):
-            assert _rows_close(x, y, tol), (x, y)
-        return
-    left, right = match_multisets(spark_rows, duck, tol)
-    if left or right:
-        raise AssertionError(
-            f"{len(spark_rows)} spark rows vs {len(duck)} duckdb rows; "
-            f"only in spark ({len(left)}): {left[:4]}; only in duckdb ({len(right)}): {right[:4]}"
-        )
