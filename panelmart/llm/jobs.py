@@ -32,7 +32,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, root, "documents"), quality)
 
 
-def tokenizer_file(name: str, folder: str | None) -> Path:
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A tokenizer file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
