@@ -190,8 +190,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a language of the model with a score of ``least`` or more."""
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.0) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in a language of the model with a score of ``least`` or more.
+
+    Texts that are null or have no letter always go. Short texts have modest
+    scores in any language, so a high ``least`` costs good documents.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
