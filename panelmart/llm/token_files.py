@@ -13,6 +13,7 @@ store and a task that is repeated replaces its own file.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -69,6 +70,7 @@ class WordEncoder:
     """Encodes words with a tokenizer whose tokens never span white space."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
