@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, build, checks, districts, gold, mortality, panel, reports, silver, staging
+from panelmart.plans import audits, build, checks, districts, gold, mortality, panel, quarantine, reports, silver, staging
 from panelmart.sources import RawTables
 from panelmart.sources.storage import job_root, stored
 
@@ -412,3 +412,25 @@ def facility_mix(spark: SparkSession, root: str) -> DataFrame:
 def facility_density_per_district(spark: SparkSession, root: str) -> DataFrame:
     """Facility totals of each state-year per reporting district, to compare states of different size."""
     return panel.facility_density_per_district(health_mart(spark, root))
+
+
+def like_for_like_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's incidence against the year before, over all districts and over those present in both years."""
+    return districts.like_for_like_trends(stage_disease_clean_names(spark, root))
+
+
+def district_spelling_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """District names of one state that differ by a single character and may mean one district."""
+    return districts.district_spelling_pairs(stage_disease_clean_names(spark, root))
+
+
+def mortality_malaria_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """District malaria incidence beside national malaria death rates and the rate of all other countries, by year."""
+    raw = _raw(spark, root)
+    values = districts.district_values(stage_disease_clean_names(spark, root))
+    return mortality.malaria_alignment(values, raw.national_mortality, raw.mortality)
+
+
+def quarantine_disease_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Publish accepted and quarantined raw district rows as tables; returns the latter with their reasons."""
+    return quarantine.quarantine_disease_rows(spark, _raw(spark, root).disease, job_root(spark, "quarantine"))

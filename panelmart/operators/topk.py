@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmart.sources.storage import stored
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     position: str = "position") -> DataFrame:
@@ -58,7 +60,8 @@ def rank_rows_by_value(df: DataFrame, group: Sequence[str], value: str, rank_col
     Built to stay distributed when one group holds a large share of rows:
 
     1. rows reduce to distinct (group, value) pairs with counts, so repeated
-       values (many exact zeros, copies) combine map-side;
+       values (many exact zeros, copies) combine map-side; these counts are
+       written once to the shared folder, for steps 2 and 3;
     2. each value gets an order-preserving bucket; the running count runs per
        (group, bucket), so a hot group is spread over many small windows;
     3. bucket totals (bounded by the number of buckets, not by rows) give each
@@ -67,7 +70,7 @@ def rank_rows_by_value(df: DataFrame, group: Sequence[str], value: str, rank_col
        adaptive execution splits when one value is hot.
     """
     v = F.col(value)
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+    counts = stored(df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n")), "value-counts").withColumn(
         "_b", F.coalesce(-value_bucket(v), F.lit(float("inf")))
     )
     in_bucket = Window.partitionBy(*group, "_b").orderBy(v.desc_nulls_last()).rowsBetween(

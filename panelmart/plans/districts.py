@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.operators.topk import rank_rows_by_value, top_k_per_group
+from panelmart.sources.storage import stored
 
 # Parasite-incidence bands aligned with the risk-tier thresholds, first match:
 # (band, upper bound inclusive or None).
@@ -156,12 +160,6 @@ def approx_api_quantiles(stg: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------
-
-_NAMED_YEARS = """state_clean IS NOT NULL AND district_clean IS NOT NULL AND year IS NOT NULL AND year <> ''
-  AND api IS NOT NULL AND NOT isnan(api)"""
-
-
 def district_reporting_gaps(stg: DataFrame) -> DataFrame:
     """Per district: first and last reported calendar year, years reported and years missing in between.
 
@@ -179,3 +177,79 @@ def district_reporting_gaps(stg: DataFrame) -> DataFrame:
              F.count_distinct("y").alias("years_reported"))
         .withColumn("missing_years", (F.col("last_year") - F.col("first_year") + 1 - F.col("years_reported")).cast("long"))
     )
+
+
+#: No district has more cases than people, so incidence per thousand above this is an error (9999 stands for "unknown").
+MOST_INCIDENCE = 1000
+
+
+def _named(*keys: str) -> Column:
+    """Aggregate column ``named``: above 0 where none of the group's keys is null or empty.
+
+    A filter on the keys themselves would be pushed below staging and repeat the
+    repair of every name; one on an aggregate stays above it.
+    """
+    return F.max(reduce(mul, [F.length(key) for key in keys])).alias("named")
+
+
+def district_values(stg: DataFrame) -> DataFrame:
+    """``state_clean, district_clean, year, api``: each district's mean possible incidence in a calendar year.
+
+    Expects staging with clean names. Rows without a state, district or year do not count.
+    """
+    return (
+        stg.where(F.col("state_clean").isNotNull() & F.col("api").between(0, MOST_INCIDENCE))
+        .groupBy("state_clean", "district_clean", F.col("year").try_cast("int").alias("year"))
+        .agg(F.avg("api").alias("api"), _named("state_clean", "district_clean", "year"))
+        .where("named > 0").drop("named")
+    )
+
+
+def like_for_like_trends(stg: DataFrame) -> DataFrame:
+    """Each state's mean incidence against the year before, over all districts and over those present in both years.
+
+    A district's value counts for its own year and as the previous value of the
+    next one, so both years meet by grouping instead of joining.
+    """
+    values = district_values(stg)
+    api, year = F.col("api"), F.col("year")
+    sides = values.select("state_clean", "district_clean", F.inline(F.array(
+        F.struct(year.alias("year"), api.alias("now"), F.lit(None).cast("double").alias("prev")),
+        F.struct((year + 1).alias("year"), F.lit(None).cast("double").alias("now"), api.alias("prev")))))
+    pairs = sides.groupBy("state_clean", "district_clean", "year").agg(F.max("now").alias("now"), F.max("prev").alias("prev"))
+    now, prev = F.col("now"), F.col("prev")
+    both = now.isNotNull() & prev.isNotNull()
+    return (
+        pairs.groupBy(F.col("state_clean").alias("state"), "year").agg(
+            F.count_if(both).alias("matched"), F.count_if(prev.isNull()).alias("entered"), F.count_if(now.isNull()).alias("dropped"),
+            F.avg(prev).alias("all_prev"), F.avg(now).alias("all_now"),
+            F.avg(F.when(both, prev)).alias("matched_prev"), F.avg(F.when(both, now)).alias("matched_now"))
+        .where(F.col("all_prev").isNotNull() & F.col("all_now").isNotNull())
+        .withColumn("matched_change", F.col("matched_now") - F.col("matched_prev"))
+    )
+
+
+def district_spelling_pairs(stg: DataFrame) -> DataFrame:
+    """District names of one state that differ by a single character, with their rows and the years both have.
+
+    Two such names become equal when each loses at most one character. Names
+    therefore meet on what is left of them, and only few names can share that.
+    Expects staging with clean names.
+    """
+    names = stored(
+        stg.where(F.col("state_clean").isNotNull())
+        .groupBy(F.col("state_clean").alias("state"), F.col("district_clean").alias("name"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.nullif("year", F.lit(""))).alias("years"),
+             _named("state_clean", "district_clean"))
+        .where("named > 0").drop("named"),
+        "district-names")
+    shortened = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
+        F.substring("name", F.lit(1), i - 1), F.substring(F.col("name"), i + 1, F.length("name"))))
+    rests = names.select("*", F.explode(F.array_distinct(F.array_append(shortened, F.col("name")))).alias("rest"))
+    a, b = (rests.select("state", "rest", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "rows", "years")]) for side in "ab")
+    return (
+        a.join(b, ["state", "rest"]).where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b") == 1))
+        .select("state", "name_a", "name_b", "rows_a", "rows_b",
+                F.size(F.array_intersect("years_a", "years_b")).cast("long").alias("shared_years"))
+        .distinct()
+    )

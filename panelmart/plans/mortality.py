@@ -154,3 +154,27 @@ def approx_cause_rate_median(mortality: DataFrame, accuracy: int = 10000) -> Dat
         F.count(F.lit(1)).alias("countries"),
         F.percentile_approx("both_sexes", 0.5, accuracy).alias("median_rate"),
     )
+
+
+def malaria_alignment(district_values: DataFrame, national: DataFrame, worldwide: DataFrame) -> DataFrame:
+    """India's mean district incidence, its national malaria death rates and the rate of all other countries, by year.
+
+    ``district_values`` has one row per district and year with its ``api``. Each
+    source comes down to a row per year first; years known to one of them stay.
+    """
+    def malaria(table: DataFrame) -> DataFrame:
+        return table.where((F.lower(F.trim("DIM_GHECAUSE_TITLE")) == "malaria") & F.col("DIM_YEAR_CODE").isNotNull())
+
+    incidence = district_values.groupBy(F.col("year").cast("long").alias("year")).agg(
+        F.count(F.lit(1)).alias("district_count"), F.avg("api").alias("mean_api"))
+    own = _rated(malaria(national)).groupBy("year").agg(
+        *[F.avg(F.when(F.col("sex") == code, F.col("rate"))).alias(name) for code, name in SEX_COLUMNS])
+    # One cause under any code: its codes count as one.
+    world = cause_global_trend(malaria(worldwide).withColumn("DIM_GHECAUSE_CODE", F.lit(0))).select(
+        "year", F.col("rate").alias("world_rate"))
+    rates = [name for _, name in SEX_COLUMNS] + ["world_rate"]
+    return (
+        incidence.join(own, "year", "full").join(world, "year", "full")
+        .where(F.coalesce("mean_api", *rates).isNotNull())
+        .select("year", F.coalesce("district_count", F.lit(0)).alias("district_count"), "mean_api", *rates)
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 DISEASE = "disease_incidence"
 FACILITIES = "phc_facilities"
 MORTALITY = "mortality_estimates"
+NATIONAL_MORTALITY = "national_mortality"
 
 DISEASE_SCHEMA = T.StructType([
     T.StructField("State", T.StringType()),
@@ -70,7 +71,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class RawTables:
-    """The three raw releases under one root, read lazily on first use."""
+    """The raw releases under one root, read lazily on first use."""
 
     spark: SparkSession
     root: str
@@ -92,3 +93,8 @@ class RawTables:
     @property
     def mortality(self) -> DataFrame:
         return self.table(MORTALITY)
+
+    @property
+    def national_mortality(self) -> DataFrame:
+        """One country's own death rates, in the columns of the estimates."""
+        return self.spark.read.schema(MORTALITY_SCHEMA).parquet(table_path(self.root, NATIONAL_MORTALITY))

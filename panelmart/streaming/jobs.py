@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelmart.functions import composite_key, round_half_away
+from panelmart.functions import composite_key, lineage_id
 from panelmart.plans import staging
-from panelmart.plans.silver import AVERAGES
+from panelmart.plans.silver import AVERAGES, burden_columns
 from panelmart.sources.raw import DISEASE_SCHEMA, MORTALITY_SCHEMA
 
+ROLLUP_FOLDER = "state_year"
 NOT_NULL_COLUMNS = ("facility_id", "state_clean", "year")
 
 
@@ -52,50 +53,35 @@ def stage_mortality_stream(spark: SparkSession, source_dir: str, output_dir: str
     return spark.read.parquet(output_dir)
 
 
-def _district_partials(staged: DataFrame) -> DataFrame:
-    """Running sums per (state, year, district): enough to rebuild every state-year column."""
-    api = F.col("api")
-    sums = []
-    for src, _ in AVERAGES:
-        sums += [F.sum(src).alias(f"sum_{src}"), F.count(src).alias(f"n_{src}")]
-    return (
-        staged.where(F.col("state_clean").isNotNull() & F.col("year").isNotNull())
-        .groupBy("state_clean", "year", "district_clean")
-        .agg(*sums, F.sum(F.when(api > 0, 1).otherwise(0)).cast("long").alias("malaria_rows"))
-    )
-
-
-def rollup_from_partials(partials: DataFrame) -> DataFrame:
-    """State-year rollup from per-district running sums (same columns as the batch rollup)."""
-    agg = partials.groupBy(F.col("state_clean").alias("state"), "year").agg(
-        F.count("district_clean").alias("district_count"),
-        *[round_half_away(F.try_divide(F.sum(f"sum_{src}"), F.sum(f"n_{src}")), 4).alias(dst) for src, dst in AVERAGES],
-        F.sum("malaria_rows").cast("long").alias("districts_with_malaria"),
-    )
-    return agg.withColumn("state_year_key", composite_key("state", "year"))
+def replace_state_years(changed: DataFrame, output_dir: str) -> None:
+    """Let these rollup rows replace those of the same state and year; each has a folder of its own."""
+    (changed.withColumn(ROLLUP_FOLDER, lineage_id("state", "year")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(ROLLUP_FOLDER).parquet(output_dir))
 
 
 def state_year_rollup_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the state-year disease rollup as raw rows stream in.
 
-    The streaming aggregation keeps running sums per (state, year, district)
-    in the checkpointed state store. In complete mode every micro-batch
-    receives the whole current state, folds the districts into state-years
-    and overwrites the rollup table, so late rows for an old year update that
-    year's row, and a replayed batch rewrites the same table. The state holds
-    one row per district-year, far fewer than the raw rows.
+    The checkpointed state holds running sums for each state-year and the names
+    of the districts seen in it. A batch passes on each district only when it
+    first appears, so districts are counted by adding up. Only the state-years
+    that a batch changes are emitted, complete, and replace their earlier row.
+    Late rows therefore update their state-year, and a batch that is repeated
+    after a failure writes the same rows again.
     """
-    partials = _district_partials(
-        staging.stage_disease(read_release_stream(spark, source_dir, DISEASE_SCHEMA, max_files_per_trigger))
-    )
-
-    def write_rollup(batch: DataFrame, batch_id: int) -> None:
-        rollup_from_partials(batch).write.mode("overwrite").parquet(output_dir)
-
-    _run(partials.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(write_rollup))
-    return spark.read.parquet(output_dir)
+    staged = staging.stage_disease(
+        read_release_stream(spark, source_dir, DISEASE_SCHEMA, max_files_per_trigger)
+    ).where(F.col("state_clean").isNotNull() & F.col("year").isNotNull()).withColumnRenamed("state_clean", "state")
+    measures = staged.select("state", "year", *[src for src, _ in AVERAGES])
+    districts = staged.where(F.col("district_clean").isNotNull()).select("state", "year", "district_clean").dropDuplicates()
+    rollup = measures.unionByName(districts, allowMissingColumns=True).groupBy("state", "year").agg(
+        F.count("district_clean").alias("district_count"), *burden_columns()
+    ).withColumn("state_year_key", composite_key("state", "year"))
+
+    _run(rollup.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(lambda changed, batch_id: replace_state_years(changed, output_dir)))
+    return spark.read.schema(rollup.schema.add(ROLLUP_FOLDER, "string")).parquet(output_dir).drop(ROLLUP_FOLDER)
 
 
 def null_key_monitor_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,

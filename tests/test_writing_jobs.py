@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelmart.functions import extract_year
-from panelmart.plans import incremental, silver, staging
+from panelmart.plans import incremental, quarantine, silver, staging
 from panelmart.sources.landing import land_raw_tables
-from panelmart.sources.raw import DISEASE_SCHEMA, RawTables
+from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, RawTables
 from panelmart.streaming import jobs as streaming
 from tests.compare import match_multisets
 
@@ -62,6 +63,52 @@ def test_streaming_staging_and_rollup_survive_restart(spark, scratch_dir):
     assert counts == {"facility_id": (7, 0), "state_clean": (7, 1), "year": (7, 1)}
 
 
+def test_rollup_counts_once_when_a_batch_fails_after_its_write(spark, scratch_dir, monkeypatch):
+    src, out, ck = (os.path.join(scratch_dir, name) for name in ("src", "out", "ck"))
+    spark.createDataFrame(ODD_DISEASE, DISEASE_SCHEMA).write.parquet(src)
+    streaming.state_year_rollup_stream(spark, src, out, ck)
+    spark.createDataFrame(LATE, DISEASE_SCHEMA).write.mode("append").parquet(src)
+    write = streaming.replace_state_years
+
+    def write_and_fail(changed, output_dir):
+        write(changed, output_dir)
+        raise RuntimeError("lost after the write")
+
+    monkeypatch.setattr(streaming, "replace_state_years", write_and_fail)
+    with pytest.raises(Exception):
+        streaming.state_year_rollup_stream(spark, src, out, ck)
+    monkeypatch.undo()
+    rollup = streaming.state_year_rollup_stream(spark, src, out, ck)
+    same(rollup, silver.disease_by_state_year(staging.stage_disease(spark.createDataFrame(ODD_DISEASE + LATE, DISEASE_SCHEMA))))
+
+
+def test_incremental_refresh_leaves_other_state_years_alone(spark, scratch_dir):
+    facilities = spark.createDataFrame(
+        [("India", "Assam", LABEL.format(y), 7.0, 3.0, 5.0, 2.0, None, None, None, 3.0, None) for y in (2018, 2019)], FACILITIES_SCHEMA)
+    incremental.build_initial_mart(spark, spark.createDataFrame(ODD_DISEASE, DISEASE_SCHEMA), facilities, scratch_dir)
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(os.path.join(scratch_dir, "mart"))
+                for name in names if name.endswith(".parquet")}
+
+    before = files()
+    for _ in range(2):
+        mart = incremental.merge_disease_delivery(spark, spark.createDataFrame(LATE, DISEASE_SCHEMA), facilities, scratch_dir, 2)
+        gone = before - files()
+        assert len(gone) == 1 and "2019" in gone.pop() and len(files()) == len(before)
+    everything = spark.createDataFrame(ODD_DISEASE + LATE, DISEASE_SCHEMA)
+    same(mart, silver.health_mart(silver.disease_by_state_year(staging.stage_disease(everything)),
+                                  silver.facilities_by_state_year(staging.stage_facilities(facilities))))
+
+
+def test_quarantine_writes_every_row_to_one_of_two_tables(spark, scratch_dir):
+    rows = spark.createDataFrame(ODD_DISEASE, DISEASE_SCHEMA)
+    faulty = quarantine.quarantine_disease_rows(spark, rows, scratch_dir)
+    assert sorted(r.reasons for r in faulty.collect()) == [
+        "no_district,no_year", "no_state", "no_year,falciparum_above_total", "out_of_range"]
+    same(faulty.drop("reasons").unionByName(spark.table("accepted_disease_rows")), rows)
+
+
 def test_landing_csv_releases(spark, scratch_dir):
     csv_dir = os.path.join(scratch_dir, "release.csv")
     os.makedirs(csv_dir)
@@ -130,8 +177,6 @@ def test_landing_round_trip_of_a_raw_table(spark, sf001, scratch_dir):
 
 
 def test_mortality_stream_stops_on_out_of_range_year(spark, scratch_dir):
-    import pytest
-
     from panelmart.sources.raw import MORTALITY_SCHEMA
 
     src = os.path.join(scratch_dir, "src")
