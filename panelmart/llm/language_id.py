@@ -4,24 +4,34 @@ Texts become TF-IDF vectors of hashed n-grams of one to three characters. The
 weights are learned with the follow-the-regularised-leader rule, whose elastic
 net keeps only n-grams that tell languages apart; afterwards a temperature is
 fitted on rows the weights have not seen, so that scores are probabilities.
+
+These say which of the languages fits best, not whether it fits at all. For
+that, a text's n-grams must be about as usual in the language as those of texts
+that were held out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from panelmart.llm.text_bytes import LETTER, character_classes, code_points, column_slices, text_bytes
 
 FEATURES = 1 << 16
 UNDETERMINED = "und"
+#: So many standard deviations from the usual n-grams are put down to chance; the fewer n-grams a text has, the more that is.
+CHANCE = 6.0
+#: A text may be stranger than nearly all held-out ones by so much, in nats per n-gram.
+MARGIN = 1.5
+#: With fewer held-out texts than this, a language has no limit, and all that is taken for it stays.
+LEAST_HELD = 8
 
 
 def gram_counts(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
@@ -68,11 +78,10 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(found[-1]), found[:-1]
 
 
-def tf_idf(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of a text and their weights, scaled to length 1."""
-    features = np.flatnonzero(counts)
-    values = (1 + np.log(counts[features])) * idf[features]
-    return features, values / max(np.sqrt(values @ values), 1e-12)
+def tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weights of a text's n-grams, scaled to length 1."""
+    values = (1 + np.log(counts)) * idf[features]
+    return values / max(np.sqrt(values @ values), 1e-12)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -80,6 +89,33 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Usage:
+    """How usual each n-gram is in a language, as the logarithm of its share, and how strange a text in it may be."""
+
+    log_shares: np.ndarray
+    spread: float
+    limit: float = np.inf
+
+    def strangeness(self, features: np.ndarray, counts: np.ndarray) -> float:
+        """Mean surprise of a text's n-grams in nats, without what chance may add in a text of this length."""
+        total = counts.sum()
+        return float(-(counts @ self.log_shares[features]) / total - CHANCE * self.spread / np.sqrt(total))
+
+
+def fit_usage(seen: list[tuple[np.ndarray, np.ndarray]], held: list[tuple[np.ndarray, np.ndarray]]) -> Usage:
+    """From (features, counts) of a language's texts; the limit lets practically all texts like the held-out ones pass."""
+    found = np.full(FEATURES, 0.5)
+    for features, counts in seen:
+        found[features] += counts
+    shares = found / found.sum()
+    logs = np.log(shares)
+    usage = Usage(logs.astype(np.float32), float(np.sqrt(shares @ logs**2 - (shares @ logs) ** 2)))
+    if len(held) < LEAST_HELD:
+        return usage
+    return replace(usage, limit=float(np.quantile([usage.strangeness(*text) for text in held], 0.99)) + MARGIN)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
@@ -87,11 +123,20 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    usages: tuple[Usage, ...]
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        features, values = tf_idf(counts, self.idf)
+        features = np.flatnonzero(counts)
+        values = tf_idf(features, counts[features], self.idf)
         return softmax((values @ self.weights[features] + self.bias) / self.temperature)
 
+    def knows(self, counts: np.ndarray) -> bool:
+        """Whether a text is in the language that fits it best, rather than in none of them."""
+        if not self.languages:
+            return False
+        features, usage = np.flatnonzero(counts), self.usages[int(self.probabilities(counts).argmax())]
+        return usage.strangeness(features, counts[features]) <= usage.limit
+
 
 def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 4,
                       rate: float = 0.5, smoothing: float = 1.0, l1: float = 0.02, l2: float = 0.02) -> np.ndarray:
@@ -131,39 +176,44 @@ def train(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
 
     N-gram statistics come from all rows. The weights come from a fixed sample
     of at most ``per_language`` texts of each language, of which every fifth is
-    left for the temperature. Without any usable row the model knows no language.
+    left for the temperature and for the limits of what passes as the language.
+    Without any usable row the model knows no language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    texts, found = document_frequencies(labelled)
-    idf = np.log((1 + texts) / (1 + found)) + 1
+    total, found = document_frequencies(labelled)
+    idf = np.log((1 + total) / (1 + found)) + 1
     draw = F.xxhash64("doc_id", "lang")
     first = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = labelled.select("doc_id", "lang", draw.alias("draw")).withColumn("place", F.row_number().over(first)).where(
         F.col("place") <= per_language).select("doc_id", "lang").distinct()
     schema = StructType([
         StructField("doc_id", labelled.schema["doc_id"].dataType), StructField("lang", StringType()),
-        StructField("features", ArrayType(IntegerType())), StructField("values", ArrayType(FloatType()))])
+        StructField("features", ArrayType(IntegerType())), StructField("counts", ArrayType(IntegerType()))])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in column_slices(batches):
-            rows = [(i, *tf_idf(c, idf)) for i, c in enumerate(gram_counts(batch)) if c is not None]
+            rows = [(i, f := np.flatnonzero(c), c[f]) for i, c in enumerate(gram_counts(batch)) if c is not None]
             places = pa.array([i for i, _, _ in rows], pa.int64())
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(places), batch["lang"].take(places),
-                pa.array([f for _, f, _ in rows], pa.list_(pa.int32())), pa.array([v for _, _, v in rows], pa.list_(pa.float32())),
+                pa.array([f for _, f, _ in rows], pa.list_(pa.int32())), pa.array([c for _, _, c in rows], pa.list_(pa.int32())),
             ], schema.names)
 
     sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").mapInArrow(vectors, schema).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     languages = tuple(sorted(set(sample["lang"].to_pylist())))
     if not languages:
-        return LanguageModel((), idf, np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
+        return LanguageModel((), idf, np.zeros((FEATURES, 0)), np.zeros(0), 1.0, ())
     labels = np.array([languages.index(x) for x in sample["lang"].to_pylist()])
-    examples = [(np.array(f), np.array(v)) for f, v in zip(sample["features"].to_numpy(), sample["values"].to_numpy())]
+    texts = list(zip(sample["features"].to_numpy(), sample["counts"].to_numpy()))
+    examples = [(f, tf_idf(f, c, idf).astype(np.float32)) for f, c in texts]
     held = np.arange(len(labels)) % 5 == 4
     weights = follow_the_leader([e for e, h in zip(examples, held) if not h], labels[~held], len(languages))
     scores = np.array([v @ weights[f] + weights[-1] for (f, v), h in zip(examples, held) if h])
-    return LanguageModel(languages, idf, weights[:-1], weights[-1], fit_temperature(scores, labels[held]))
+    usages = tuple(
+        fit_usage([texts[i] for i in np.flatnonzero((labels == k) & ~held)], [texts[i] for i in np.flatnonzero((labels == k) & held)])
+        for k in range(len(languages)))
+    return LanguageModel(languages, idf, weights[:-1], weights[-1], fit_temperature(scores, labels[held]), usages)
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -190,17 +240,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, schema)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a language of the model with a score of ``least`` or more.
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in a language of the model.
 
-    Texts that are null or have no letter always go. Short texts have modest
-    scores in any language, so a high ``least`` costs good documents.
+    Texts that are null or have no letter go, and so do those whose n-grams are
+    too unusual for the language that fits best: other languages and gibberish.
+    The shorter a text, the stranger it may be, since a few words prove little.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = [
-                counts is not None and bool(model.languages) and float(model.probabilities(counts).max()) >= least
+                counts is not None and model.knows(counts)
                 for part in column_slices(iter([batch])) for counts in gram_counts(part)
             ]
             yield batch.filter(pa.array(known, pa.bool_()))
