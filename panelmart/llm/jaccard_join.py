@@ -203,9 +203,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that are linked, over any number of links, to a row with a smaller doc_id.
+    """The rows of ``docs`` of which one stays in each group that is linked, over any number of links.
 
-    Rows that share the smallest id of a group all stay, and so do rows without an id.
+    The row with the smallest doc_id stays. Rows without an id come after all
+    others, and equal or missing ids are told apart by a digest of the text.
+    Rows that are equal in both id and text stay or go together.
     """
-    others = near_duplicates(docs, n, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.md5("text").alias("digest"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), n, percent)
+    others = found.where("component_id <> doc_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(others, key == others["copy"], "left_anti")
