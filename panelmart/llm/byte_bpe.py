@@ -39,12 +39,12 @@ WITH RECURSIVE step(piece, place, token, next_place, next_token, unfinished) AS
     FROM symbols WINDOW following AS (PARTITION BY piece ORDER BY place)
     UNION ALL
     (WITH pairs AS (
-        SELECT step.*, (merged::BIGINT << 46) + (place::BIGINT << 23) + next_place AS pair
+        SELECT step.*, (merged::BIGINT << 32) + place AS pair
         FROM step LEFT JOIN merges ON token_left = token AND token_right = next_token
         WHERE unfinished
     ), best AS (
-        SELECT piece, min(pair) AS pair, min(pair) >> 46 AS merged,
-               (min(pair) >> 23) & 8388607 AS spot, min(pair) & 8388607 AS absorbed
+        SELECT piece, min(pair) AS pair, min(pair) >> 32 AS merged,
+               min(pair) & 4294967295 AS spot, arg_min(next_place, pair) AS absorbed
         FROM pairs GROUP BY piece
     ), contracted AS (
         SELECT piece, place, if(place = spot, best.merged::INTEGER, token) AS token, best.pair IS NOT NULL AS unfinished
@@ -161,8 +161,8 @@ def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     each piece of the text encoded by itself and without special tokens;
     ``decoded`` is what they decode to. ``rank_lines`` is the content of a rank
     file in which every byte has a rank. Null and empty texts have no tokens.
-    Whole texts are encoded; a run of one kind of character may have up to 8 MB.
-    Repeated rows and further columns make no difference.
+    Whole texts are encoded; the time for a run of one kind of character grows
+    with the square of its length. Repeated rows and further columns make no difference.
     """
     schema = StructType([
         StructField("doc_id", docs.schema["doc_id"].dataType),
