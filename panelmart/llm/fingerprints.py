@@ -82,7 +82,8 @@ def with_next_document(docs: DataFrame, docs_per_bucket: int = 1_000, most_bucke
     Documents fall into buckets of neighbouring ids. The first document of each
     bucket also closes the bucket above it, marked ``ahead``; the very first one
     closes the last bucket. Null ids come last, and equal ids are ordered by text.
-    Only bucket bounds, ``most_buckets`` at most, reach the driver.
+    Only bucket bounds, ``most_buckets`` at most, reach the driver. Bounds are
+    doubles, which large ids share with their neighbours; the order is that of the ids.
     """
     order = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
     rows = docs.select("doc_id", "text", order.alias("order"))
@@ -104,9 +105,9 @@ def with_next_document(docs: DataFrame, docs_per_bucket: int = 1_000, most_bucke
         F.struct(F.col("bucket"), F.lit(False).alias("ahead")),
         F.when(also_in.isNotNull(), F.struct(also_in.alias("bucket"), F.lit(True).alias("ahead")))))
     return (
-        bucketed.select("doc_id", "text", "order", F.explode(places).alias("place"))
-        .select("doc_id", "text", "order", "place.bucket", "place.ahead")
-        .repartition("bucket").sortWithinPartitions("bucket", "ahead", F.desc("order"), "text")
+        bucketed.select("doc_id", "text", F.explode(places).alias("place"))
+        .select("doc_id", "text", "place.bucket", "place.ahead")
+        .repartition("bucket").sortWithinPartitions("bucket", "ahead", F.desc_nulls_last("doc_id"), "text")
         .select("doc_id", "text", "bucket", "ahead")
     )
 
