@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmart.llm import byte_bpe, exact_dedup, fingerprints, jaccard_join, language_id, mixing, repeated_spans, secrets, token_files, toxicity
+from panelmart.llm import (
+    byte_bpe, exact_dedup, fingerprints, jaccard_join, language_id, mixing, periodic_runs, repeated_spans, secrets, token_alignment,
+    token_files, toxicity, word_bpe,
+)
 from panelmart.llm.shared import new_folder
 
 
@@ -88,3 +91,34 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document stays when all passages of 35 words or more that occur elsewhere go."""
     return repeated_spans.repeat_digests(_table(spark, root, "documents"), 35)
+
+
+def word_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document in BPE with word ends, with the digest of what the tokens decode to."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir).read_text(encoding="utf-8")
+    return word_bpe.encode_documents(_table(spark, root, "documents"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how usual their links are in the corpus."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir).read_text(encoding="utf-8"),
+        tokenizer_file("piece_bpe_32k.model", tokenizer_dir).read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.link_counts(aligned.withColumn("groups", digest)).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """For each document: how many runs repeat themselves, the longest of them, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], F.concat(r["period"].cast("string"), F.lit("\n"))))
+    return periodic_runs.collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

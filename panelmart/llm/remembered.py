@@ -16,14 +16,14 @@ Encode = Callable[[pa.LargeBinaryArray], tuple[pa.LargeBinaryArray, ...]]
 class Remembered:
     """Results of ``encode`` for the pieces seen so far: ``results[i][k]`` is the i-th result for ``pieces[k]``."""
 
-    def __init__(self, encode: Encode, most: int = 600_000, at_once: int = 50_000) -> None:
-        """``encode`` gets ``at_once`` pieces at most; with more than ``most`` pieces in memory it starts afresh."""
+    def __init__(self, encode: Encode, most: int = 32 << 20, at_once: int = 50_000) -> None:
+        """``encode`` gets ``at_once`` pieces at most; once more than ``most`` bytes are in memory it starts afresh."""
         self.encode, self.most, self.at_once = encode, most, at_once
         self.pieces, self.results = pa.array([], pa.large_binary()), []
 
     def look_up(self, pieces: pa.LargeBinaryArray) -> np.ndarray:
         """Places of these distinct pieces in ``pieces``; new ones are encoded first."""
-        if len(self.pieces) > self.most:
+        if sum(column.nbytes for column in (self.pieces, *self.results)) > self.most:
             self.pieces, self.results = pa.array([], pa.large_binary()), []
         places = pc.index_in(pieces, value_set=self.pieces)
         unknown = pc.is_null(places)

@@ -59,6 +59,13 @@ class Words:
         """The text that each word is in."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def inside(self, count: int) -> np.ndarray:
+        """Which of ``count`` bytes are in a word."""
+        steps = np.zeros(count + 1, np.int8)
+        steps[self.starts] = 1
+        steps[self.ends] -= 1
+        return np.cumsum(steps[:-1], dtype=np.int8).view(bool)
+
 
 def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = ~IS_SPACE) -> Words:
     """Maximal runs of bytes for which ``in_word`` holds (else: no ASCII white space), none across texts."""
