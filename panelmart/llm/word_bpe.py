@@ -6,7 +6,7 @@ first. A merge relinks the list and queues the two pairs that it creates;
 entries whose symbols have changed since are skipped when their turn comes. A
 run of n symbols thereby takes n log n steps, however long it is.
 
-Tokens never span white space, so each distinct word is encoded once per worker.
+Tokens never span white space, so each distinct part of a word is encoded once per worker.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,12 @@ from panelmart.llm.remembered import Remembered
 from panelmart.llm.text_bytes import binary_array, column_slices, find_words, text_bytes
 
 
+#: The bits of a queue entry that hold a place; its rank is above them.
+PLACE = (1 << 32) - 1
+
+
 class WordBpe:
-    """Encodes single words by a tokenizer file's merges, and decodes ids."""
+    """Encodes words by a tokenizer file's merges, and decodes ids."""
 
     def __init__(self, tokenizer_json: str) -> None:
         """The tokenizer must drop white space and mark word ends by a suffix. Its own rules normalise and split words."""
@@ -40,70 +45,92 @@ class WordBpe:
         settings = json.loads(tokenizer_json)
         model = settings["model"]
         self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"]
-        vocabulary = self.vocabulary
-        self.strings = {number: token for token, number in vocabulary.items()}
-        #: For two neighbouring symbols: the rank of their merge and the symbol that it gives.
+        #: For two neighbouring symbols: the rank of their merge, above the bits of a place, and the symbol that it gives.
         self.merges = {
-            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
+            (self.vocabulary[left], self.vocabulary[right]): (rank * (PLACE + 1), self.vocabulary[left + right])
             for rank, (left, right) in enumerate(model["merges"])
         }
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.strings |= {number: token for token, number in self.special.items()}
-        self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
+        self.strings = {number: token for token, number in (self.vocabulary | self.special).items()}
         self.remembered = Remembered(self.encode)
 
     def merged(self, piece: str) -> list[int]:
         """Tokens of one piece of a word, in which a letter stands for each byte."""
+        merges = self.merges
         symbols = [self.vocabulary[letter] for letter in piece[:-1]]
         symbols.append(self.vocabulary[piece[-1] + self.end])
         count = len(symbols)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        queue: list[tuple[int, int, int, int, int]] = []  # rank, place, the two symbols, what they give
-
-        def offer(left: int, right: int) -> None:
-            pair = symbols[left], symbols[right]
-            if pair in self.merges:
-                rank, whole = self.merges[pair]
-                heapq.heappush(queue, (rank, left, *pair, whole))
-
-        for place in range(count - 1):
-            offer(place, place + 1)
+        queue = [merge[0] + place for place, pair in enumerate(zip(symbols, symbols[1:])) if (merge := merges.get(pair))]
+        heapq.heapify(queue)
         while queue:
-            _, place, left, right, whole = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            place = entry & PLACE
             absorbed = after[place]
-            if symbols[place] != left or absorbed == count or symbols[absorbed] != right:
-                continue  # stale: one of the two has been merged since
-            symbols[place], symbols[absorbed] = whole, -1
+            merge = merges.get((symbols[place], symbols[absorbed])) if absorbed < count else None
+            if not merge or merge[0] + place != entry:
+                continue  # stale: one of the two symbols has been merged since
+            symbols[place], symbols[absorbed] = merge[1], -1
             after[place] = following = after[absorbed]
             if following < count:
                 before[following] = place
-                offer(place, following)
-            if before[place] >= 0:
-                offer(before[place], place)
+                if merge := merges.get((symbols[place], symbols[following])):
+                    heapq.heappush(queue, merge[0] + place)
+            if (leading := before[place]) >= 0 and (merge := merges.get((symbols[leading], symbols[place]))):
+                heapq.heappush(queue, merge[0] + leading)
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def word(self, text: str) -> list[int]:
-        """Tokens of a word; a special token's own string in it becomes that token."""
-        ids = []
-        for part in self.cut_special.split(text) if self.cut_special else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
+    def words(self, texts: list[str]) -> list[list[int]]:
+        """Tokens of each word; a special token's own string in it becomes that token."""
+        ids: list[list[int]] = [[] for _ in texts]
+        plain = []  # words that the rules may see side by side
+        for number, text in enumerate(texts):
+            if "<" not in text and text.split() == [text]:
+                plain.append(number)
                 continue
-            for piece, _ in self.split(self.normal(part)):
-                ids += self.merged(piece)
+            for part in self.cut_special.split(text):
+                ids[number] += [self.special[part]] if part in self.special else self._pieces(part)
+        normal = self.normal(" ".join([texts[number] for number in plain]))
+        ends = np.cumsum([len(word) + 1 for word in normal.split(" ")]).tolist()
+        at = 0
+        for piece, (start, _) in self.split(normal):
+            while start >= ends[at]:
+                at += 1
+            ids[plain[at]] += self.merged(piece)
         return ids
 
+    def _pieces(self, text: str) -> list[int]:
+        return [number for piece, _ in self.split(self.normal(text)) for number in self.merged(piece)]
+
     def decode(self, ids: list[int]) -> str:
         """The tokens' strings, word-end marks included, joined by one space."""
         return " ".join([self.strings[number] for number in ids])
 
     def encode(self, words: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, pa.LargeBinaryArray]:
         """For each word: its ids as little-endian 32-bit integers, and what they decode to with a space behind it."""
-        ids = [self.word(text) for text in words.cast(pa.large_string()).to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)]) * 4
-        numbers = np.array([number for tokens in ids for number in tokens], "<i4")
-        decoded = pa.array([f"{self.decode(tokens)} ".encode() if tokens else b"" for tokens in ids], pa.large_binary())
-        return binary_array(ends, numbers), decoded
+        texts = words.cast(pa.large_string()).to_pylist()
+        numbers, counts, decoded = array("i"), [0], []
+        for at in range(0, len(texts), 500):  # few lists at a time, since Python keeps checking them for cycles
+            for ids in self.words(texts[at : at + 500]):
+                numbers.extend(ids)
+                counts.append(len(ids))
+                decoded.append(f"{self.decode(ids)} " if ids else "")
+        return (binary_array(np.cumsum(counts) * 4, np.array(numbers, "<i4")),
+                pa.array(decoded, pa.large_string()).cast(pa.large_binary()))
+
+
+def word_parts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where words start, and marks behind letters in them, which are pieces of their own: far fewer parts than words are distinct.
+
+    A bar may belong to a special token and stays with its word.
+    """
+    letter = ((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A)
+    mark = (data > 0x20) & (data < 0x7F) & ~letter & ~((data >= 0x30) & (data <= 0x39)) & (data != 0x7C)
+    begins = np.zeros(len(data), bool)
+    begins[1:] = letter[:-1] & mark[1:]
+    begins[starts[:-1]] = True
+    return np.flatnonzero(begins)
 
 
 @functools.lru_cache(maxsize=1)
@@ -132,8 +159,10 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             data, offsets = text_bytes(batch["text"])
             words = find_words(data, offsets)
             in_words = data[words.inside(len(data))]
-            pieces = binary_array(np.concatenate([[0], np.cumsum(words.ends - words.starts)]), in_words)
-            (ids, id_ends), (decoded, ends) = encoder.remembered.joined(pieces, words.first)
+            starts = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+            parts = word_parts(in_words, starts)
+            (ids, id_ends), (decoded, ends) = encoder.remembered.joined(
+                binary_array(np.append(parts, len(in_words)), in_words), np.searchsorted(parts, starts[words.first]))
             texts = decoded.tobytes()
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"],
