@@ -79,14 +79,13 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Of rows that repeat both id and text, any one stays.
     """
-    kept = exact_duplicates(docs, id_column, text_column).where("kept").select(
-        F.col("text_sha256").alias("_sha"), F.col("doc_id").isNull().alias("_no_id"),
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id")).distinct()
-    keyed = docs.withColumns({
-        "_sha": F.sha2(normalised_text(F.col(text_column)), 256), "_no_id": F.col(id_column).isNull(),
-        "_id": F.coalesce(F.col(id_column).cast("string"), F.lit(""))})
-    same = Window.partitionBy("_sha", "_no_id", "_id").orderBy(F.lit(0))
-    return (
-        keyed.join(kept, ["_sha", "_no_id", "_id"], "left_semi")
-        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
-    )
+    digest, no_id, known_id = "text_sha256", F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    key = [F.col(digest), no_id.alias("no_id"), known_id.alias("known_id")]
+    names = [digest, "no_id", "known_id"]
+    kept = exact_duplicates(docs, id_column, text_column).where("kept").select(key).distinct()
+    # The whole row is one column here, so its own columns may have any names.
+    keyed = docs.select(
+        F.struct("*").alias("row"), F.sha2(normalised_text(F.col(text_column)), 256).alias(digest), F.col(id_column).alias("doc_id")
+    ).select("row", *key)
+    number = F.row_number().over(Window.partitionBy(names).orderBy(F.lit(0)))
+    return keyed.join(kept, names, "left_semi").withColumn("number", number).where("number = 1").select("row.*")

@@ -67,7 +67,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequence[float] = (3, 1, 2),
                 share: float = 1.5, most_epochs: float = 2.0, seed: int = 17) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken, draw``.
+    """One row per document: ``doc_id, size, source_size, target, taken, draw, source``.
 
     ``size`` is the number of words; ``taken`` the words that the mix takes from
     the document, repeats counted. Each source's ``taken`` adds up to its target,
@@ -111,7 +111,7 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, weights: Sequ
         drawn.withColumn("before", before)
         .join(offsets, F.col("source").eqNullSafe(F.col("bin_source")) & (F.col("bin") == F.col("bin_number")))
         .select("doc_id", "size", "source_size", "target",
-                (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken"), "draw")
+                (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", left))).cast("long").alias("taken"), "draw", "source")
     )
 
 
@@ -123,13 +123,24 @@ def draw(seed: int) -> Column:
 def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, seed: int = 17, **shares) -> DataFrame:
     """The documents of the mix, whole and with all their columns, each as often as ``mix_sources`` takes it.
 
-    The document at which a source's budget ends is taken whole too.
+    The document at which a source's budget ends is taken whole too, so a
+    source exceeds its target by less than one document. Rows that repeat id, text
+    and source share what is taken from them as evenly as whole rows allow.
+    Null and empty texts have no words and are never taken. An empty table gives
+    an empty result.
     """
-    copies = mix_sources(docs, quality, seed=seed, **shares).where("taken > 0").groupBy(F.col("draw").alias("_draw")).agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    key = F.xxhash64("draw", F.col("source").isNull(), "source")
+    copies = mix_sources(docs, quality, seed=seed, **shares).groupBy(key.alias("key")).agg(
+        F.sum(F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0)).alias("copies"),
+        F.count(F.lit(1)).alias("rows"),
+    ).where("copies > 0")
+    # The whole row is one column here, so its own columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), draw(seed).alias("draw"), "source").select("row", key.alias("key"))
+    number = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    times = F.floor(F.col("copies") / F.col("rows")) + (F.col("number") <= F.col("copies") % F.col("rows")).cast("int")
     return (
-        docs.withColumn("_draw", draw(seed)).join(copies, "_draw")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+        rows.withColumn("number", number).join(copies, "key")
+        .select("row", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*")
     )
 
 
