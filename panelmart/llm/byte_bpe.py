@@ -120,12 +120,12 @@ class ByteBpe:
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         ]
         columns = [pa.array(c, pa.int32()) for c in zip(*merges)] if merges else [pa.array([], pa.int32())] * 3
-        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.database = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
         self._create("merges", pa.table(columns, ["token_left", "token_right", "merged"]))
         self._create("vocabulary", pa.table({
             "token": pa.array(list(ranks.values()), pa.int32()), "hex": [token.hex() for token in ranks]}))
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.remembered = Remembered(self.encode)
+        self.remembered = Remembered(self.encode, at_once=20_000)
 
     def _create(self, name: str, rows: pa.Table) -> None:
         self.database.register("rows", rows)

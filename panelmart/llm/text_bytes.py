@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,24 +13,33 @@ import pyarrow.compute as pc
 import regex
 
 #: Text that is worked on at once, unless a single document is longer; the arrays made from it take 50 to 100 times this.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+def release_memory() -> None:
+    """Give memory that earlier work in this process has freed back to the system; Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def column_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``SLICE_BYTES`` of text; null text becomes empty."""
+    release_memory()
     for batch in batches:
-        filled = pc.fill_null(batch[text].cast(pa.large_string()), "")
-        batch = batch.set_column(batch.schema.get_field_index(text), text, filled)
         if not batch.num_rows:
             continue
-        sizes = np.asarray(pc.binary_length(filled))
-        group = np.cumsum(sizes) // SLICE_BYTES
+        group = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0)), dtype=np.int64) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+            rows = batch.slice(start, end - start)
+            filled = pc.fill_null(rows[text], "").cast(pa.large_string())
+            yield rows.set_column(rows.schema.get_field_index(text), text, filled)
+    release_memory()
 
 
 def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
