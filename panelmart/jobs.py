@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, build, checks, districts, gold, mortality, panel, quarantine, reports, silver, staging
+from panelmart.plans import audits, build, checks, districts, forecast, gold, mortality, panel, quarantine, reports, silver, staging
 from panelmart.sources import RawTables
 from panelmart.sources.storage import job_root, stored
 
@@ -434,3 +434,8 @@ def mortality_malaria_alignment(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_disease_rows(spark: SparkSession, root: str) -> DataFrame:
     """Publish accepted and quarantined raw district rows as tables; returns the latter with their reasons."""
     return quarantine.quarantine_disease_rows(spark, _raw(spark, root).disease, job_root(spark, "quarantine"))
+
+
+def district_incidence_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each district's incidence next year as its past suggests, with a backtest on the last reported year."""
+    return forecast.district_incidence_forecast(stage_disease_clean_names(spark, root))

@@ -26,7 +26,7 @@ def rate() -> Column:
     return parse_decimal(F.col(RATE_TEXT))
 
 
-def _rated(mortality: DataFrame) -> DataFrame:
+def rated_rows(mortality: DataFrame) -> DataFrame:
     """Rows with a year and a readable rate, with sex folded and the rate typed."""
     return mortality.select(
         F.col("DIM_COUNTRY_CODE").alias("country_iso"),
@@ -39,7 +39,7 @@ def _rated(mortality: DataFrame) -> DataFrame:
 
 def mortality_rates_by_sex(mortality: DataFrame) -> DataFrame:
     """One row per country, year and cause with the mean both-sexes, female and male rates side by side."""
-    rated = _rated(mortality).where(F.col("sex").isin(*[code for code, _ in SEX_COLUMNS]))
+    rated = rated_rows(mortality).where(F.col("sex").isin(*[code for code, _ in SEX_COLUMNS]))
     return rated.groupBy("country_iso", "year", "cause_code").agg(
         *[F.avg(F.when(F.col("sex") == code, F.col("rate"))).alias(name) for code, name in SEX_COLUMNS]
     )
@@ -57,7 +57,7 @@ def top_causes_per_country_year(mortality: DataFrame, k: int = 5) -> DataFrame:
 
 def mortality_yoy_change(mortality: DataFrame) -> DataFrame:
     """Each (country, cause, sex) series' yearly mean rate against its previous reported year."""
-    rated = _rated(mortality).where(~F.isnan("rate"))
+    rated = rated_rows(mortality).where(~F.isnan("rate"))
     per_year = rated.groupBy("country_iso", "cause_code", "sex", "year").agg(F.avg("rate").alias("rate"))
     w = Window.partitionBy("country_iso", "cause_code", "sex").orderBy("year")
     prev = F.col("rate_prev")
@@ -167,7 +167,7 @@ def malaria_alignment(district_values: DataFrame, national: DataFrame, worldwide
 
     incidence = district_values.groupBy(F.col("year").cast("long").alias("year")).agg(
         F.count(F.lit(1)).alias("district_count"), F.avg("api").alias("mean_api"))
-    own = _rated(malaria(national)).groupBy("year").agg(
+    own = rated_rows(malaria(national)).groupBy("year").agg(
         *[F.avg(F.when(F.col("sex") == code, F.col("rate"))).alias(name) for code, name in SEX_COLUMNS])
     # One cause under any code: its codes count as one.
     world = cause_global_trend(malaria(worldwide).withColumn("DIM_GHECAUSE_CODE", F.lit(0))).select(

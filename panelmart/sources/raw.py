@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelmart.sources.storage import register
+
 DISEASE = "disease_incidence"
 FACILITIES = "phc_facilities"
 MORTALITY = "mortality_estimates"
@@ -98,3 +100,9 @@ class RawTables:
     def national_mortality(self) -> DataFrame:
         """One country's own death rates, in the columns of the estimates."""
         return self.spark.read.schema(MORTALITY_SCHEMA).parquet(table_path(self.root, NATIONAL_MORTALITY))
+
+
+def register_raw_tables(raw: RawTables) -> None:
+    """Enter the raw releases in the catalog under their own names, where their files lie."""
+    for name in RAW_SCHEMAS:
+        register(raw.spark, name, table_path(raw.root, name))

@@ -12,7 +12,9 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,6 +51,31 @@ def publish(spark: SparkSession, df: DataFrame, root: str | None, name: str) ->
     return spark.table(name)
 
 
+def register(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Enter the Parquet files at ``path`` in the catalog as table ``name``, without copying them, and return the table.
+
+    Replaces an earlier entry for files that lie elsewhere. A table that owns
+    its files is not replaced, since that would delete them.
+    """
+    spark.catalog.dropTempView(name)  # it would hide the table
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is the name of a table that owns its files")
+        spark.sql(f"DROP TABLE `{name}`")
+    spark.catalog.createTable(name, path, "parquet")
+    return spark.table(name)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared root and read it back, for several consumers."""
     path = f"{job_root(df.sparkSession, 'shared')}/{name}-{uuid.uuid4().hex}"
