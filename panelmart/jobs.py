@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmart.plans import audits, build, checks, districts, forecast, gold, mortality, panel, quarantine, reports, silver, staging
+from panelmart.plans import (
+    audits, build, capacity, change_points, checks, districts, forecast, gold, mortality, panel, quarantine, reports, silver, staging,
+)
 from panelmart.sources import RawTables
 from panelmart.sources.storage import job_root, stored
 
@@ -439,3 +441,14 @@ def quarantine_disease_rows(spark: SparkSession, root: str) -> DataFrame:
 def district_incidence_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each district's incidence next year as its past suggests, with a backtest on the last reported year."""
     return forecast.district_incidence_forecast(stage_disease_clean_names(spark, root))
+
+
+def district_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Years in which a district's incidence moved to a lasting new level."""
+    return change_points.district_change_points(stage_disease_clean_names(spark, root))
+
+
+def facility_as_of_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every district-year beside the latest facility counts that were known by then."""
+    return capacity.facility_as_of_alignment(
+        stage_disease_clean_names(spark, root), staging.stage_facilities(_raw(spark, root).facilities, staging.CLEAN))

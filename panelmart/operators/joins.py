@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,20 @@ def orphan_rows(child: DataFrame, parent_keys: DataFrame, child_key: Column | st
     ck = F.col(child_key) if isinstance(child_key, str) else child_key
     keys = parent_keys.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return child.join(keys, ck == F.col("_parent_key"), "left_anti")
+
+
+def latest_known(times: DataFrame, facts: DataFrame, group: str, time: str, fact_time: str) -> DataFrame:
+    """For each (group, time) of ``times``, the row of ``facts`` with the latest time not after it: an as-of join.
+
+    ``facts`` has one row per group and time; its other columns are added, and
+    its time as ``fact_time``, all null where the group has no fact yet. Both sides
+    are sorted together, once per group, so no range of times is ever joined.
+    """
+    columns = [c for c in facts.columns if c != group]
+    fact = facts.select(group, time, F.struct(columns).alias("fact"))
+    asked = times.select(group, time, F.lit(None).cast(fact.schema["fact"].dataType).alias("fact"))
+    both = asked.withColumn("asked", F.lit(True)).unionByName(fact.withColumn("asked", F.lit(False)))
+    # Rows of one time are peers in a range window, so a fact counts for its own time too.
+    so_far = Window.partitionBy(group).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("fact", F.last("fact", ignorenulls=True).over(so_far)).where("asked").select(
+        group, time, *[F.col(f"fact.{c}").alias(fact_time if c == time else c) for c in columns])

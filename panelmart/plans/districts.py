@@ -205,6 +205,16 @@ def district_values(stg: DataFrame) -> DataFrame:
     )
 
 
+def district_years(stg: DataFrame) -> DataFrame:
+    """As ``district_values``, with ``api`` null for district-years that have rows but no possible value."""
+    return (
+        stg.where(F.col("state_clean").isNotNull())
+        .groupBy("state_clean", "district_clean", F.col("year").try_cast("int").alias("year"))
+        .agg(F.avg(F.when(F.col("api").between(0, MOST_INCIDENCE), F.col("api"))).alias("api"), _named("state_clean", "district_clean", "year"))
+        .where("named > 0").drop("named")
+    )
+
+
 def like_for_like_trends(stg: DataFrame) -> DataFrame:
     """Each state's mean incidence against the year before, over all districts and over those present in both years.
 

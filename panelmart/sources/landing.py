@@ -3,7 +3,7 @@
 Every field is read as text first (headers kept exactly, values verbatim).
 Missing-value tokens become NULL, then one distributed pass decides per
 column whether all remaining values are numbers; such columns are cast to a
-whole-number type that holds them exactly or to double, the rest stay text. The landed copy
+number type that holds them as they are, the rest stay text. The landed copy
 replaces any previous one.
 """
 
@@ -11,17 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelmart.sources.storage import stored
+
 # Field values read as missing.
 NA_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null")
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Digits that a bigint and a decimal hold whatever their value.
 BIGINT_DIGITS, DECIMAL_DIGITS = 18, 38
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Numbers are compared with what a double makes of them up to so many places behind the point.
+COMPARED_PLACES = 17
 
 
 def csv_scan(spark: SparkSession, path: str, line_breaks: bool = True, schema: StructType | None = None) -> DataFrame:
@@ -55,30 +58,45 @@ def _nullify(c: str) -> F.Column:
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
-    """Per column: a whole-number type wide enough for every value when all are integers, 'double' when all are
-    numbers, else 'string'; so are integers that no type holds exactly. One aggregation, partial on each task."""
+    """Per column, a type that holds all its values as they are; one aggregation, partial on each task.
+
+    Text if any value is not a number. Else bigint or a decimal for whole
+    numbers, double if that gives every value back, and a decimal with room for all
+    digits if not. Whole numbers of more than 38 digits stay text, since no
+    number type holds them.
+    """
     aggs = []
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
-        aggs.append(F.bool_and(F.coalesce(col.rlike(INTEGER_PATTERN), F.lit(True))).alias(f"i{i}"))
-        aggs.append(F.bool_and(F.coalesce(col.rlike(NUMBER_PATTERN), F.lit(True))).alias(f"n{i}"))
-        aggs.append(F.max(F.length(F.regexp_replace(col, "^[+-]", ""))).alias(f"d{i}"))
-    row = df.agg(*aggs).first()
-    types: dict[str, str] = {}
-    for i, c in enumerate(df.columns):
-        is_int, is_num = row[f"i{i}"], row[f"n{i}"]
-        digits = row[f"d{i}"] or 0
-        if is_int and digits <= DECIMAL_DIGITS:
-            types[c] = "bigint" if digits <= BIGINT_DIGITS else f"decimal({DECIMAL_DIGITS},0)"
-        else:
-            types[c] = "double" if is_num and not is_int else "string"
-    return types
+        plain = ~F.contains(F.lower(col), F.lit("e"))
+        # A plain number's digits on either side of the point; only numbers matter here.
+        whole = F.length(F.regexp_replace(F.substring_index(col, ".", 1), "^[+-]", ""))
+        places = F.length(col) - F.length(F.substring_index(col, ".", 1)) - 1
+        exactly = f"decimal({DECIMAL_DIGITS},{COMPARED_PLACES})"
+        kept = col.try_cast(exactly) == col.try_cast("double").cast("string").try_cast(exactly)
+        aggs.append(F.struct(
+            F.bool_and(F.coalesce(col.rlike(NUMBER_PATTERN), F.lit(True))).alias("numbers"),
+            F.bool_and(plain).alias("plain"), F.max(whole).alias("whole"), F.greatest(F.max(places), F.lit(0)).alias("places"),
+            F.bool_and(~plain | F.coalesce(kept, whole < BIGINT_DIGITS - 2)).alias("as_double")).alias(f"c{i}"))
+    return {c: _type_for(facts) for c, facts in zip(df.columns, df.agg(*aggs).first())}
+
+
+def _type_for(facts: Row) -> str:
+    """The type for a column with these facts; all but the first are null where it has no values."""
+    if not facts["numbers"]:
+        return "string"
+    whole, places = facts["whole"] or 0, facts["places"] or 0
+    if facts["plain"] is not False and not places:
+        return "bigint" if whole <= BIGINT_DIGITS else f"decimal({DECIMAL_DIGITS},0)" if whole <= DECIMAL_DIGITS else "string"
+    exact = facts["as_double"] or not facts["plain"] or whole + places > DECIMAL_DIGITS
+    return "double" if exact else f"decimal({whole + places},{places})"
 
 
 def land_csv(spark: SparkSession, src: str, dst: str, line_breaks: bool = True) -> DataFrame:
     """Land one CSV release at ``dst`` as Parquet with unchanged headers; returns the landed table."""
     text = csv_scan(spark, src, line_breaks)
-    cleaned = text.select(*[_nullify(c).alias(c) for c in text.columns])
+    # Parsed once: what follows reads only the columns that it needs, in many tasks.
+    cleaned = stored(text.select(*[_nullify(c).alias(c) for c in text.columns]), "landed-text")
     types = infer_types(cleaned)
     typed = cleaned.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
     typed.write.mode("overwrite").parquet(dst)

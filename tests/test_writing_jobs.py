@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,21 @@ def test_landing_csv_releases(spark, scratch_dir):
     assert ("Bihar", None, 3, None) in rows
 
 
+def test_landed_numbers_keep_all_digits(spark, scratch_dir):
+    # Made-up columns: whole numbers among fractions, fractions that a double holds, exponents, and more digits than any number type.
+    columns = {"mixed": ["1234567890123456789", "1.5", "-7"], "double": ["0.12345678901234568", "1234.5", ""],
+               "power": ["1e3", "2.5E-1", "3"], "huge": ["9" * 39, "1", "2"], "text": ["1", "x", "2.0"], "none": ["", "NA", "null"]}
+    with open(os.path.join(scratch_dir, "numbers.csv"), "w") as fh:
+        fh.writelines(",".join(line) + "\n" for line in [columns, *zip(*columns.values())])
+    land_raw_tables(spark, {"numbers": os.path.join(scratch_dir, "numbers.csv")}, scratch_dir)
+    landed = spark.read.parquet(os.path.join(scratch_dir, "numbers.parquet"))
+    assert dict(landed.dtypes) == {
+        "mixed": "decimal(20,1)", "double": "double", "power": "double", "huge": "string", "text": "string", "none": "bigint"}
+    first, second, third = landed.collect()
+    assert (first["mixed"], second["mixed"], third["mixed"]) == (Decimal("1234567890123456789"), Decimal("1.5"), -7)
+    assert (first["double"], third["double"], second["power"]) == (0.12345678901234568, None, 0.25)
+
+
 def test_incremental_refresh_equals_full_rebuild(spark, sf001, scratch_dir):
     raw = RawTables(spark, sf001)
     y = extract_year(F.col("Year"))
