@@ -73,7 +73,8 @@ def infer_types(df: DataFrame) -> dict[str, str]:
         whole = F.length(F.regexp_replace(F.substring_index(col, ".", 1), "^[+-]", ""))
         places = F.length(col) - F.length(F.substring_index(col, ".", 1)) - 1
         exactly = f"decimal({DECIMAL_DIGITS},{COMPARED_PLACES})"
-        kept = col.try_cast(exactly) == col.try_cast("double").cast("string").try_cast(exactly)
+        short = F.length(col) < BIGINT_DIGITS - 2  # a double holds so few digits anyway
+        kept = short | (col.try_cast(exactly) == col.try_cast("double").cast("string").try_cast(exactly))
         aggs.append(F.struct(
             F.bool_and(F.coalesce(col.rlike(NUMBER_PATTERN), F.lit(True))).alias("numbers"),
             F.bool_and(plain).alias("plain"), F.max(whole).alias("whole"), F.greatest(F.max(places), F.lit(0)).alias("places"),
@@ -95,8 +96,9 @@ def _type_for(facts: Row) -> str:
 def land_csv(spark: SparkSession, src: str, dst: str, line_breaks: bool = True) -> DataFrame:
     """Land one CSV release at ``dst`` as Parquet with unchanged headers; returns the landed table."""
     text = csv_scan(spark, src, line_breaks)
-    # Parsed once: what follows reads only the columns that it needs, in many tasks.
-    cleaned = stored(text.select(*[_nullify(c).alias(c) for c in text.columns]), "landed-text")
+    # Parsed once, by one task for each file, and then dealt to all cores for typing.
+    cleaned = stored(text.select(*[_nullify(c).alias(c) for c in text.columns])
+                     .repartition(max(text.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)), "landed-text")
     types = infer_types(cleaned)
     typed = cleaned.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
     typed.write.mode("overwrite").parquet(dst)
