@@ -452,3 +452,8 @@ def facility_as_of_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Every district-year beside the latest facility counts that were known by then."""
     return capacity.facility_as_of_alignment(
         stage_disease_clean_names(spark, root), staging.stage_facilities(_raw(spark, root).facilities, staging.CLEAN))
+
+
+def avoidable_deaths_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Causes for which the national death rate exceeds the typical country's, and the deaths that this means."""
+    return mortality.avoidable_deaths_by_cause(_raw(spark, root).national_mortality, _raw(spark, root).mortality)

@@ -178,3 +178,29 @@ def malaria_alignment(district_values: DataFrame, national: DataFrame, worldwide
         .where(F.coalesce("mean_api", *rates).isNotNull())
         .select("year", F.coalesce("district_count", F.lit(0)).alias("district_count"), "mean_api", *rates)
     )
+
+
+def avoidable_deaths_by_cause(national: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Yearly deaths by which one country exceeds the typical country's rate, for each cause and year that it reports.
+
+    ``cause_code, year, national_rate, countries, typical_rate, population,
+    avoidable_deaths``. Rates are those of both sexes; a country's is the mean of
+    its rows, revisions included, and the typical rate is the median over
+    countries. Causes below it have 0 avoidable deaths.
+    """
+    cell = (F.col("DIM_GHECAUSE_CODE").alias("cause_code"), F.col("DIM_YEAR_CODE").alias("year"))
+
+    def counted(mortality: DataFrame) -> DataFrame:
+        return mortality.where((sex_code() == "BTSX") & rate().isNotNull() & F.col("DIM_YEAR_CODE").isNotNull())
+
+    population = F.col("ATTR_POPULATION_NUMERIC")
+    own = counted(national).groupBy(*cell).agg(
+        F.avg(rate()).alias("national_rate"), F.max(F.when(~F.isnan(population), population)).alias("population"))
+    typical = (
+        counted(estimates).groupBy("DIM_COUNTRY_CODE", *cell).agg(F.avg(rate()).alias("rate"))
+        .groupBy("cause_code", "year").agg(F.count(F.lit(1)).alias("countries"), F.median("rate").alias("typical_rate"))
+    )
+    excess = (F.col("national_rate") - F.col("typical_rate")) * F.col("population") / 100_000
+    return own.join(typical, ["cause_code", "year"], "left").select(
+        "cause_code", "year", "national_rate", F.coalesce("countries", F.lit(0)).alias("countries"), "typical_rate", "population",
+        F.when(excess.isNotNull(), F.greatest(excess, F.lit(0.0))).alias("avoidable_deaths"))

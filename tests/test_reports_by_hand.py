@@ -111,3 +111,17 @@ def test_lineage_ids_that_several_rows_share(deaths):
     # Year and title make the id, so sexes share it: flu in 2000 has four rows that are spelt alike.
     found = rows(mortality.raw_id_collisions(staging.stage_mortality(deaths)), "rows", "sexes")
     assert sorted(found) == [(2, 2), (2, 2), (4, 4)]
+
+
+def test_avoidable_deaths_are_the_excess_over_the_median_country(spark):
+    def table(*cells):
+        return spark.createDataFrame([(c, y, cause, "any", sex, None, r, p) for c, y, cause, sex, r, p in cells], MORTALITY_SCHEMA)
+
+    national = table(("IND", 2000, 1, " btsx", "10", 1e6), ("IND", 2000, 1, "BTSX", "20", NAN), ("IND", 2000, 1, "MLE", "99", 9e9),
+                     ("IND", 2000, 2, "BTSX", "1", 2e6), ("IND", 2000, 3, "BTSX", "4", 1e6), ("IND", 2001, 2, "BTSX", "5", None),
+                     ("IND", 2002, 2, "BTSX", "not reported", 1e6), ("IND", None, 2, "BTSX", "5", 1e6))
+    others = table(("AAA", 2000, 1, "BTSX", "2", None), ("AAA", 2000, 1, "btsx", "4", None), ("BBB", 2000, 1, "BTSX", "7", None),
+                   ("BBB", 2000, 1, "FMLE", "99", None), ("AAA", 2000, 2, "BTSX", "3", None), ("AAA", 2001, 2, "BTSX", "3", None))
+    found = {r[:2]: r[2:] for r in rows(mortality.avoidable_deaths_by_cause(national, others))}
+    assert found == {(1, 2000): (15.0, 2, 5.0, 1e6, 100.0), (2, 2000): (1.0, 1, 3.0, 2e6, 0.0), (3, 2000): (4.0, 0, None, 1e6, None),
+                     (2, 2001): (5.0, 1, 3.0, None, None)}
