@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmart.plans import (
-    audits, build, capacity, change_points, checks, districts, forecast, gold, mortality, panel, quarantine, reports, silver, staging,
+    audits, build, capacity, change_points, checks, confidence, districts, forecast, gold, missing, mortality, panel, quarantine, reports,
+    silver, staging,
 )
 from panelmart.sources import RawTables
 from panelmart.sources.storage import job_root, stored
@@ -457,3 +458,19 @@ def facility_as_of_alignment(spark: SparkSession, root: str) -> DataFrame:
 def avoidable_deaths_by_cause(spark: SparkSession, root: str) -> DataFrame:
     """Causes for which the national death rate exceeds the typical country's, and the deaths that this means."""
     return mortality.avoidable_deaths_by_cause(_raw(spark, root).national_mortality, _raw(spark, root).mortality)
+
+
+def capacity_effect_on_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """By how much district incidence changes as the state's facility capacity grows."""
+    return capacity.capacity_effect_on_incidence(
+        stage_disease_clean_names(spark, root), staging.stage_facilities(_raw(spark, root).facilities, staging.CLEAN))
+
+
+def missing_incidence_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Incidence of every district and year, estimated from other districts and years, beside what was reported."""
+    return missing.missing_incidence_estimates(stage_disease_clean_names(spark, root))
+
+
+def state_rank_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's yearly incidence rank, with the range it would fall in had other districts been drawn."""
+    return confidence.state_rank_confidence(stage_disease_clean_names(spark, root))

@@ -1,4 +1,4 @@
-"""District incidence beside the facilities that were known at the time."""
+"""District incidence beside the facilities of its state."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.operators.joins import latest_known
-from panelmart.plans import silver
-from panelmart.plans.districts import district_years
+from panelmart.operators.regression import two_way_effect
+from panelmart.plans import gold, silver
+from panelmart.plans.districts import district_values, district_years
 
 
 def facility_as_of_alignment(stg_disease: DataFrame, stg_facilities: DataFrame) -> DataFrame:
@@ -33,3 +34,22 @@ def facility_as_of_alignment(stg_disease: DataFrame, stg_facilities: DataFrame)
     return districts.join(known, ["state", "year"], "left").select(
         "state", "district", "year", "api", "facility_year", (F.col("year") - F.col("facility_year")).alias("years_old"), *totals,
         F.when(phc > 0, F.col("api") / phc).alias("api_per_phc"))
+
+
+def capacity_effect_on_incidence(stg_disease: DataFrame, stg_facilities: DataFrame) -> DataFrame:
+    """By how much incidence changes as facility capacity grows by one: ``observations, districts, states, effect, std_error``.
+
+    Each district is compared with itself in other years and each year with the
+    nation, so neither lasting differences between districts nor a nationwide
+    change pass for an effect. Capacity is the infrastructure score of the
+    rankings; of several facility rows for a state and year the largest stands.
+    Expects staging with clean names on both sides.
+    """
+    capacity = (
+        silver.facilities_by_state_year(stg_facilities).where(F.col("total_phc") > 0)
+        .groupBy(F.col("state").alias("state_clean"), F.col("year").try_cast("int").alias("year"))
+        .agg(F.max(gold.infrastructure_score()).alias("capacity"))
+    )
+    panel = district_values(stg_disease).join(capacity, ["state_clean", "year"])
+    return two_way_effect(panel, "state_clean", "district_clean", "year", "capacity", "api").withColumnsRenamed(
+        {"units": "districts", "clusters": "states"})
