@@ -4,7 +4,8 @@ Patterns are a subset of regular expressions over ASCII: literals, escapes,
 ``[...]`` classes, groups, ``|`` and the repetitions ``? * + {m} {m,} {m,n}``.
 They are compiled together: parsed into one nondeterministic automaton,
 made deterministic by subset construction and minimised by refining partitions.
-``scan`` then walks all patterns at once, one step per byte.
+``scan`` then walks all patterns at once, one step per byte. It walks from the
+end of the data to its beginning, since that tells where matches start.
 """
 
 from __future__ import annotations
@@ -128,29 +129,38 @@ class _Builder:
         return set(range(256)) - found if negated else found
 
 
+#: Bytes that are walked by one lane, and lanes that step together.
+LANE_BYTES = 512
+LANES = 8192
+
+
 @dataclass(frozen=True)
 class Automaton:
-    """``step[state * 256 + byte]`` is the next state; bit i of ``accepts[state]`` says that pattern i ends here."""
+    """``step[state * 256 + byte]`` is the next state; bit i of ``accepts[state]`` says that a match of pattern i starts here."""
 
     names: tuple[str, ...]
     step: np.ndarray
     accepts: np.ndarray
-    #: Bytes after which every state is the start state: a text can be cut behind them.
-    resets: np.ndarray
 
 
 def compile_patterns(patterns: Mapping[str, str], fold_case: frozenset[str] = frozenset()) -> Automaton:
-    """Compile ``patterns`` (by name) to an automaton that finds where any of them ends, from any start.
+    """Compile ``patterns`` (by name) to an automaton that finds where matches of any of them start, reading backwards.
 
     Those named in ``fold_case`` match ASCII letters in either case.
     """
     builder = _Builder()
+    fragments = [builder.pattern(pattern, name in fold_case) for name, pattern in patterns.items()]
+    finals = {first: 1 << bit for bit, (first, _) in enumerate(fragments)}
+    # Turned round, every pattern reads its matches from their last byte to their first.
+    edges, empty = builder.edges, builder.empty
+    builder.edges, builder.empty = [[] for _ in edges], [[] for _ in edges]
+    for state in range(len(edges)):
+        for accepted, following in edges[state]:
+            builder.edges[following].append((accepted, state))
+        for following in empty[state]:
+            builder.empty[following].append(state)
     root = builder.state()
-    finals = {}
-    for bit, (name, pattern) in enumerate(patterns.items()):
-        first, last = builder.pattern(pattern, name in fold_case)
-        builder.empty[root].append(first)
-        finals[last] = 1 << bit
+    builder.empty[root] = [last for _, last in fragments]
 
     closures: dict[int, frozenset[int]] = {}
 
@@ -198,37 +208,47 @@ def compile_patterns(patterns: Mapping[str, str], fold_case: frozenset[str] = fr
     renamed = np.argsort(np.argsort(np.where(group[order] == group[0], -1, order)))  # the start state is 0
     table = renamed[group[table[order]]][np.argsort(renamed)]
     accepts = accepts[order][np.argsort(renamed)]
-    step = table[:, columns].astype(np.int32)
-    return Automaton(tuple(patterns), step.ravel(), accepts.astype(np.int64), (step == 0).all(axis=0))
+    return Automaton(tuple(patterns), table[:, columns].astype(np.int32).ravel(), accepts.astype(np.int64))
 
 
-def scan(automaton: Automaton, data: np.ndarray, lane_bytes: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``data`` (bytes) at which some pattern ends, ascending, and the accepted patterns' bits there.
+def _walk(automaton: Automaton, data: np.ndarray, state: int) -> np.ndarray:
+    """The state after each byte of ``data``, beginning in ``state``.
 
-    The data is cut into lanes behind bytes that reset the automaton, and all
-    lanes step together, so the pass is vectorised and still exact.
+    All lanes first walk from the start state, together. Each is then walked
+    again from the state that the one before it ends in, until both ways agree.
+    That takes a few bytes, and never more than one more step per byte.
     """
-    if not len(data):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    cuts = np.flatnonzero(automaton.resets[data]) + 1
-    wanted = np.searchsorted(cuts, np.arange(lane_bytes, len(data), lane_bytes))
-    starts = np.unique(np.concatenate([[0], cuts[wanted[wanted < len(cuts)]]]))
-    starts = starts[starts < len(data)]
-    lengths = np.diff(np.append(starts, len(data)))
-    longest_first = np.argsort(-lengths, kind="stable")
-    at, lengths = starts[longest_first], lengths[longest_first]
-    running = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")  # lanes longer than the step
-    state = np.zeros(len(at), np.int32)
-    ends, bits = [], []
+    count = -(-len(data) // LANE_BYTES)
+    lanes = np.zeros(count * LANE_BYTES, np.int32)
+    lanes[: len(data)] = data
+    lanes = np.ascontiguousarray(lanes.reshape(count, LANE_BYTES).T)
+    at = np.zeros(count, np.int32)
+    for offset in range(LANE_BYTES):
+        at = automaton.step[at * 256 + lanes[offset]]
+        lanes[offset] = at
+    states = lanes.T.ravel()[: len(data)]
+    step, read, after = memoryview(automaton.step), memoryview(data), memoryview(states)
+    for begin in range(0, len(data), LANE_BYTES):
+        if begin:
+            state = after[begin - 1]
+        if state:
+            for place in range(begin, len(data)):
+                state = step[state * 256 + read[place]]
+                if after[place] == state:
+                    break
+                after[place] = state
+    return states
+
+
+def scan(automaton: Automaton, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``data`` (bytes) at which a match of some pattern starts, ascending, and those patterns' bits there."""
+    state, starts, bits = 0, [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     accepting = automaton.accepts > 0
-    for offset, lanes in enumerate(running):
-        state = automaton.step[state[:lanes] * 256 + data[at[:lanes] + offset]]
-        found = np.flatnonzero(accepting[state])
-        if len(found):
-            ends.append(at[found] + offset)
-            bits.append(automaton.accepts[state[found]])
-    if not ends:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    positions, accepted = np.concatenate(ends), np.concatenate(bits)
-    order = np.argsort(positions, kind="stable")
-    return positions[order], accepted[order]
+    block = LANE_BYTES * LANES
+    for end in range(len(data), 0, -block):
+        states = _walk(automaton, np.ascontiguousarray(data[max(0, end - block) : end][::-1]), state)
+        state = int(states[-1])
+        found = np.flatnonzero(accepting[states])
+        starts.append(end - 1 - found)
+        bits.append(automaton.accepts[states[found]])
+    return np.concatenate(starts)[::-1], np.concatenate(bits)[::-1]

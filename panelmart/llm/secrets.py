@@ -1,14 +1,16 @@
 """Finding credentials in documents with one automaton for all rules.
 
-A combined deterministic automaton passes over the bytes of a batch once and
-tells which rules can match in which documents. Only there is a rule's own
-expression applied, which fixes the exact spans.
+All rules are compiled to one deterministic automaton, which passes over the
+bytes of a batch once and tells where matches of each rule start. A rule's own
+expression is then held against these places alone, to read off where the match
+and its value end.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,32 +26,37 @@ from panelmart.llm.text_bytes import column_slices, text_bytes
 
 @dataclass(frozen=True)
 class Rule:
-    """``spans`` finds the matches, leftmost first and without overlap; of those, ``group`` must have ``least`` characters.
-
-    ``trigger`` is what the automaton looks for: some part that every match that counts contains.
-    """
+    """Matches of ``spans`` count leftmost first and without overlap; of those, ``group`` must have ``least`` characters."""
 
     kind: str
     spans: str
-    trigger: str
     group: int = 0
     least: int = 1
     any_case: bool = False
 
 
 BASE_RULES = (
-    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]""", group=2, least=6, any_case=True),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]", least=20),
-    Rule("hex", r"[0-9a-f]{24,}", r"[0-9a-f]{24}"),
+    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6, any_case=True),
+    Rule("access", r"AKIA[A-Z0-9]+", least=20),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 FURTHER_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", r"\.eyJ"),
-    Rule("hosting_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", r"gh[oprsu]_[A-Za-z0-9]"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40),
+    Rule("hosting_token", r"gh[oprsu]_[A-Za-z0-9]+", least=40),
 )
 
 
+def matches(expression: re.Pattern[str], text: str, starts: list[int]) -> Iterator[re.Match[str]]:
+    """Leftmost matches without overlap, given all places at which one may start."""
+    at = 0
+    while at < len(starts):
+        match = expression.match(text, starts[at])
+        if match:  # the automaton reads on into the next document
+            yield match
+        at = bisect_left(starts, match.end(), at + 1) if match else at + 1
+
+
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FURTHER_RULES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
 
@@ -60,7 +67,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FURTHER_R
     Whole texts are read, however long. Repeated rows and further columns make
     no difference.
     """
-    automaton = compile_patterns({r.kind: r.trigger for r in rules}, frozenset(r.kind for r in rules if r.any_case))
+    automaton = compile_patterns({r.kind: r.spans for r in rules}, frozenset(r.kind for r in rules if r.any_case))
     base = [r.kind for r in BASE_RULES]
     schema = StructType([
         StructField("doc_id", docs.schema["doc_id"].dataType),
@@ -73,12 +80,17 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FURTHER_R
         expressions = [re.compile(r.spans, re.ASCII | (re.IGNORECASE if r.any_case else 0)) for r in rules]
         for batch in column_slices(batches):
             data, offsets = text_bytes(batch["text"])
-            ends, bits = scan(automaton, data)
-            hit_docs = np.searchsorted(offsets, ends, side="right") - 1
+            starts, bits = scan(automaton, data)
+            hit_docs = np.searchsorted(offsets, starts, side="right") - 1
             spans: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-            for bit, (rule, expression) in enumerate(zip(rules, expressions)):
-                for doc in np.unique(hit_docs[bits >> bit & 1 == 1]).tolist():
-                    for match in expression.finditer(batch["text"][doc].as_py()):
+            for doc in np.unique(hit_docs).tolist():
+                hits = slice(*np.searchsorted(hit_docs, [doc, doc + 1]))
+                # Characters begin at all bytes but those that continue one.
+                characters = np.flatnonzero(data[offsets[doc] : offsets[doc + 1]] & 0xC0 != 0x80)
+                places = np.searchsorted(characters, starts[hits] - offsets[doc])
+                text = batch["text"][doc].as_py()
+                for bit, (rule, expression) in enumerate(zip(rules, expressions)):
+                    for match in matches(expression, text, places[bits[hits] >> bit & 1 == 1].tolist()):
                         if match.end(rule.group) - match.start(rule.group) >= rule.least:
                             spans[doc].append((match.start(), bit, match.end()))
             rows = []
