@@ -167,9 +167,3 @@ def fuzzy_state_matching(disease: DataFrame, facilities: DataFrame) -> DataFrame
         "raw_state", "cleaned", F.col("best.nearest").alias("nearest"),
         F.col("best.distance").cast("int").alias("distance"), "rows",
     )
-
-
-# ---------------------------------------------------------------------------
-
-
-_OFFICIAL_VALUES = ", ".join(f"('{n}')" for n in OFFICIAL_STATE_NAMES)
