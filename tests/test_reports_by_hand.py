@@ -125,3 +125,8 @@ def test_avoidable_deaths_are_the_excess_over_the_median_country(spark):
     found = {r[:2]: r[2:] for r in rows(mortality.avoidable_deaths_by_cause(national, others))}
     assert found == {(1, 2000): (15.0, 2, 5.0, 1e6, 100.0), (2, 2000): (1.0, 1, 3.0, 2e6, 0.0), (3, 2000): (4.0, 0, None, 1e6, None),
                      (2, 2001): (5.0, 1, 3.0, None, None)}
+
+
+def test_cells_with_several_rate_texts(deaths):
+    # Sex codes are compared without case and blanks, so both rows of flu in 2000 are one cell.
+    assert rows(mortality.mortality_conflicting_values(deaths)) == [("AAA", 2000, 1, "BTSX", 2, 2)]
