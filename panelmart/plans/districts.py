@@ -243,22 +243,24 @@ def district_spelling_pairs(stg: DataFrame) -> DataFrame:
     """District names of one state that differ by a single character, with their rows and the years both have.
 
     Two such names become equal when each loses at most one character. Names
-    therefore meet on what is left of them, and only few names can share that.
-    Expects staging with clean names.
+    therefore meet on a hash of what is left of them, and only few names can
+    share that. Each name is there once for each of its characters, so the stored
+    names say little about how much is joined, and neither side is ever sent to
+    all tasks. Expects staging with clean names.
     """
     names = stored(
         stg.where(F.col("state_clean").isNotNull())
         .groupBy(F.col("state_clean").alias("state"), F.col("district_clean").alias("name"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.nullif("year", F.lit(""))).alias("years"),
+        .agg(F.count(F.lit(1)).alias("rows"), F.collect_set(F.nullif("year", F.lit("")).cast("short")).alias("years"),
              _named("state_clean", "district_clean"))
         .where("named > 0").drop("named"),
         "district-names")
     shortened = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
         F.substring("name", F.lit(1), i - 1), F.substring(F.col("name"), i + 1, F.length("name"))))
-    rests = names.select("*", F.explode(F.array_distinct(F.array_append(shortened, F.col("name")))).alias("rest"))
+    rests = names.select("*", F.explode(F.transform(F.array_distinct(F.array_append(shortened, F.col("name"))), lambda rest: F.xxhash64(rest))).alias("rest"))
     a, b = (rests.select("state", "rest", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "rows", "years")]) for side in "ab")
     return (
-        a.join(b, ["state", "rest"]).where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b") == 1))
+        a.join(b.hint("merge"), ["state", "rest"]).where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b") == 1))
         .select("state", "name_a", "name_b", "rows_a", "rows_b",
                 F.size(F.array_intersect("years_a", "years_b")).cast("long").alias("shared_years"))
         .distinct()

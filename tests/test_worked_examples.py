@@ -104,6 +104,12 @@ def test_spelling_pairs_equal_a_comparison_of_all_names(spark):
     assert (pair.rows_a, pair.rows_b, pair.shared_years) == (2, 3, 2)
 
 
+def test_spelling_pairs_send_no_side_of_the_join_to_all_tasks(spark):
+    staged = spark.createDataFrame([("s", "ab", "2019", 1.0), ("s", "abc", "2019", 1.0)], NAMES)
+    plan = districts.district_spelling_pairs(staged)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_malaria_alignment_keeps_years_of_any_source(spark):
     values = spark.createDataFrame([("a", "x", 2019, 1.0), ("a", "y", 2019, 3.0)], "state_clean string, district_clean string, year int, api double")
     schema = RAW_SCHEMAS["mortality_estimates"]
