@@ -9,8 +9,11 @@ predicted earlier years with the smallest mean error.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,31 +27,41 @@ MEMORIES = (0.5, 0.8, 1.0)
 MODELS = tuple(product(YEARLY_FACTORS, MEMORIES))
 
 
-def follow(series: Column, year: Column, factor: Column, memory: Column) -> Column:
-    """What a model makes of an array of ``year, api`` in order of years, in one pass.
+def padded(lists: pa.ListArray) -> np.ndarray:
+    """One row for each list, filled up with NaN."""
+    sizes = lists.value_lengths().to_numpy()
+    table = np.full((len(sizes), sizes.max(initial=0)), np.nan)
+    table[np.arange(table.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    return table
 
-    ``level`` and ``weight`` are sums carried forward to ``year``, whose quotient
-    is the value expected then. ``error`` adds up how far the values after the
-    first were from what was expected of them.
-    """
-
-    def carried(state: Column, to: Column) -> tuple[Column, Column]:
-        age = to - state["year"]
-        return state["level"] * F.pow(factor * memory, age), state["weight"] * F.pow(memory, age)
-
-    def step(state: Column, value: Column) -> Column:
-        level, weight = carried(state, value["year"])
-        return F.struct(
-            value["year"].alias("year"), (level + value["api"]).alias("level"), (weight + 1).alias("weight"),
-            (state["error"] + F.when(state["weight"] > 0, F.abs(level / weight - value["api"])).otherwise(0.0)).alias("error"))
 
-    def finish(state: Column) -> Column:
-        level, weight = carried(state, year)
-        return F.struct(level.alias("level"), weight.alias("weight"), state["error"].alias("error"))
+def follow(years: np.ndarray, values: np.ndarray, before: int, models: Sequence[tuple[float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """What each model expects in the year ``before`` and its total error until then; a row for each series, a column for each model.
 
-    start = F.struct(F.get(series, F.lit(0))["year"].alias("year"), F.lit(0.0).alias("level"), F.lit(0.0).alias("weight"),
-                     F.lit(0.0).alias("error"))
-    return F.aggregate(series, start, step, finish)
+    ``years`` and ``values`` hold a series in each row, in order of years and
+    filled up with NaN; only years before ``before`` count. ``level`` and ``weight``
+    are sums carried forward from year to year, whose quotient is the value
+    expected then. The error adds up how far the values after the first were from
+    what was expected of them. Series without a year that counts expect NaN.
+    """
+    factor, memory = np.array(models).T
+    counted = np.where(years < before, years, np.nan)
+    oldest = 0 if np.isnan(counted).all() else int(before - np.nanmin(counted))
+    levels, weights = (yearly ** np.arange(oldest + 1)[:, None] for yearly in (factor * memory, memory))
+    level, weight, error = np.zeros((3, len(years), len(models)))
+    at = np.full(len(years), np.nan)
+    for year, value in zip(counted.T, values.T):
+        there = ~np.isnan(year)
+        age = np.where(there & ~np.isnan(at), year - at, 0).astype(int)
+        level, weight = level * levels[age], weight * weights[age]
+        judged = there & ~np.isnan(at)
+        error[judged] += np.abs(level[judged] / weight[judged] - value[judged, None])
+        level[there] += value[there, None]
+        weight[there] += 1
+        at = np.where(there, year, at)
+    age = np.where(np.isnan(at), 0, before - at).astype(int)
+    with np.errstate(invalid="ignore"):
+        return level * levels[age] / (weight * weights[age]), error
 
 
 def up_to(year: int) -> Column:
@@ -62,10 +75,15 @@ def fit(series: DataFrame, before: int) -> tuple[float, float]:
     One row for each candidate comes back from a single aggregation. Without any
     district that has two years, nothing changes from year to year.
     """
-    model = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.lit(m).alias("memory")) for f, m in MODELS]))
-    tried = series.select(up_to(before).alias("series")).where(F.size("series") > 1).select("series", model.alias("model"))
-    error = follow(F.col("series"), F.lit(before), F.col("model.factor"), F.col("model.memory"))["error"]
-    best = tried.groupBy("model").agg(F.sum(error).alias("error")).orderBy("error", "model").select("model.*").first()
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, error = follow(padded(batch["years"]), padded(batch["values"]), before, MODELS)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (*zip(*MODELS), error.sum(axis=0)))], ["factor", "memory", "error"])
+
+    tried = series.where(F.size(up_to(before)) > 1).select(F.col("series.year").alias("years"), F.col("series.api").alias("values"))
+    best = (tried.mapInArrow(errors, "factor double, memory double, error double").groupBy("factor", "memory")
+            .agg(F.sum("error").alias("error")).orderBy("error", "factor", "memory").select("factor", "memory").first())
     return tuple(best) if best else (1.0, 1.0)
 
 
@@ -82,14 +100,19 @@ def district_incidence_forecast(stg: DataFrame, last_year: int = 2021) -> DataFr
     series = stored(
         values.groupBy("state_clean", "district_clean").agg(F.sort_array(F.collect_list(F.struct("year", "api"))).alias("series")),
         "district-series")
+    models = {year: fit(series, year) for year in (last_year, last_year + 1)}
+    known = ["state", "district", "actual", "last_known"]
 
-    def predicted(year: int) -> Column:
-        state = follow(up_to(year), F.lit(year), *map(F.lit, fit(series, year)))
-        return F.least(state["level"] / state["weight"], F.lit(float(MOST_INCIDENCE)))
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            years, values = padded(batch["years"]), padded(batch["values"])
+            expected = [np.minimum(follow(years, values, year, [model])[0][:, 0], MOST_INCIDENCE) for year, model in models.items()]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in known], *map(pa.array, expected)], [*known, "backtest", "forecast"])
 
     earlier = up_to(last_year)
     return series.where(F.size(earlier) > 0).select(
         F.col("state_clean").alias("state"), F.col("district_clean").alias("district"),
         F.get(F.filter("series", lambda v: v["year"] == last_year), F.lit(0))["api"].alias("actual"),
         F.element_at(earlier, -1)["api"].alias("last_known"),
-        predicted(last_year).alias("backtest"), predicted(last_year + 1).alias("forecast"))
+        F.col("series.year").alias("years"), F.col("series.api").alias("values"),
+    ).mapInArrow(predict, "state string, district string, actual double, last_known double, backtest double, forecast double")

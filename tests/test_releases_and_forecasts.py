@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelmart.plans import checks, forecast, releases, revisions, staging
@@ -133,3 +135,12 @@ def test_forecasts_without_any_history_to_fit(spark):
     row, = forecast.district_incidence_forecast(staged).collect()
     assert (row["actual"], row["last_known"], row["backtest"], row["forecast"]) == (None, 3.0, 3.0, 3.0)
     assert forecast.district_incidence_forecast(staged.limit(0)).count() == 0
+
+
+def test_a_model_carries_each_series_forward_by_itself():
+    series = [[(2018, 4.0), (2020, 1.0), (2021, 9.0)], [(2020, 3.0)], [(2021, 5.0)]]
+    years, values = (forecast.padded(pa.array([[row[i] for row in s] for s in series])) for i in (0, 1))
+    expected, error = forecast.follow(years, values, 2021, [(0.5, 1.0), (1.0, 0.5)])
+    # 4 is expected to be 1 after two halvings; with a memory of a half, it counts a quarter as much as the 1 that follows.
+    assert expected[0].tolist() == [1 / 2, (4 / 4 + 1) / (1 / 4 + 1)] and expected[1].tolist() == [1.5, 3.0]
+    assert np.isnan(expected[2]).all() and error.tolist() == [[0, 3], [0, 0], [0, 0]]
