@@ -128,3 +128,11 @@ def test_null_state_filter_reaches_the_scan(spark, sf001):
 
     text = jobs.disease_by_state_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(State)" in text
+
+
+@pytest.mark.parametrize("cleaned", [normalize_name])
+def test_a_missing_name_is_found_without_cleaning_it(spark, cleaned):
+    found = spark.createDataFrame([("Goa",), (None,)], "raw string").select(cleaned("raw").alias("name")).where("name is not null")
+    condition = found._jdf.queryExecution().optimizedPlan().toString().split("Filter ")[1].split("\n")[0]
+    assert condition.startswith("isnotnull(raw#") and "regexp_replace" not in condition
+    assert found.count() == 1
