@@ -130,9 +130,19 @@ def test_null_state_filter_reaches_the_scan(spark, sf001):
     assert "IsNotNull(State)" in text
 
 
-@pytest.mark.parametrize("cleaned", [normalize_name])
+@pytest.mark.parametrize("cleaned", [normalize_name, clean_name])
 def test_a_missing_name_is_found_without_cleaning_it(spark, cleaned):
     found = spark.createDataFrame([("Goa",), (None,)], "raw string").select(cleaned("raw").alias("name")).where("name is not null")
     condition = found._jdf.queryExecution().optimizedPlan().toString().split("Filter ")[1].split("\n")[0]
     assert condition.startswith("isnotnull(raw#") and "regexp_replace" not in condition
     assert found.count() == 1
+
+
+def test_names_that_need_little_cleaning_come_out_like_all_others(spark):
+    raw = ["Goa", "goa", "1 Goa", "West  Bengal", " West Bengal ", "Goa\n", "A", "", "G\\s\\sx", "Öland", "a" * 50_000 + " b" * 50_000]
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "i int, raw string").select(
+        "i", normalize_name("raw"), clean_name("raw")).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in rows[:-1]] == [
+        ("oa", "goa"), ("goa", "goa"), ("1goa", "1 goa"), ("est  bengal", "west bengal"), ("est bengal", "west bengal"), ("oa\n", "goa"),
+        ("", "a"), ("", ""), (" \\sx", "gssx"), ("land", "land")]
+    assert rows[-1][2] == raw[-1]
