@@ -49,6 +49,14 @@ def best_cuts(values: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def run_means(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """For each place of each row, the mean of the run that it belongs to."""
+    starts = cuts.copy()
+    starts[:, 0] = True
+    run = starts.ravel().cumsum() - 1
+    return (np.bincount(run, values.ravel()) / np.bincount(run))[run].reshape(values.shape)
+
+
 def district_change_points(stg: DataFrame) -> DataFrame:
     """One row per cut: ``state, district, year, level_before, level_after, change``.
 
@@ -64,16 +72,14 @@ def district_change_points(stg: DataFrame) -> DataFrame:
     def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, alike in batch.groupby(batch["values"].map(len)):
-                values = np.stack(alike["values"].tolist())
+                values, years = (np.stack(alike[c].tolist()) for c in ("values", "years"))
                 cuts = best_cuts(values)
-                found = []
-                for row in np.flatnonzero(cuts.any(axis=1)):
-                    starts = [0, *np.flatnonzero(cuts[row])]
-                    levels = [run.mean() for run in np.split(values[row], starts[1:])]
-                    state, district, years = alike.iloc[row][["state", "district", "years"]]
-                    found += [(state, district, years[at], before, after, after - before)
-                              for at, before, after in zip(starts[1:], levels, levels[1:])]
-                yield pd.DataFrame(found, columns=["state", "district", "year", "level_before", "level_after", "change"])
+                levels = run_means(values, cuts)
+                row, at = np.nonzero(cuts)
+                before, after = levels[row, at - 1], levels[row, at]
+                yield pd.DataFrame({
+                    "state": alike["state"].to_numpy()[row], "district": alike["district"].to_numpy()[row], "year": years[row, at],
+                    "level_before": before, "level_after": after, "change": after - before})
 
     return series.mapInPandas(
         divide, "state string, district string, year int, level_before double, level_after double, change double")

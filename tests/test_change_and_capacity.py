@@ -82,3 +82,8 @@ def test_districts_see_the_facilities_of_their_time(spark):
         ("two", 2019): (None, 2015, 4, 10, 2, 0, None),
         ("two", 2021): (5.0, 2020, 1, 0, 0, 0, None),
         ("three", 2018): (1.0, None, None, None, None, None, None)}
+
+
+def test_means_of_runs_stay_within_their_series():
+    values, cuts = np.array([[1.0, 3.0, 8.0], [2.0, 2.0, 5.0]]), np.array([[False, False, True], [False, False, False]])
+    assert change_points.run_means(values, cuts).tolist() == [[2, 2, 8], [3, 3, 3]]
