@@ -93,12 +93,17 @@ def _type_for(facts: Row) -> str:
     return "double" if exact else f"decimal({whole + places},{places})"
 
 
+def dealt_to_all_cores(df: DataFrame) -> DataFrame:
+    """The same rows in at least as many partitions as there are cores; they move only where there are fewer."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def land_csv(spark: SparkSession, src: str, dst: str, line_breaks: bool = True) -> DataFrame:
     """Land one CSV release at ``dst`` as Parquet with unchanged headers; returns the landed table."""
     text = csv_scan(spark, src, line_breaks)
-    # Parsed once, by one task for each file, and then dealt to all cores for typing.
-    cleaned = stored(text.select(*[_nullify(c).alias(c) for c in text.columns])
-                     .repartition(max(text.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)), "landed-text")
+    # Parsed once, by one task for each file, and then typed by all cores.
+    cleaned = stored(dealt_to_all_cores(text.select(*[_nullify(c).alias(c) for c in text.columns])), "landed-text")
     types = infer_types(cleaned)
     typed = cleaned.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in types.items()])
     typed.write.mode("overwrite").parquet(dst)

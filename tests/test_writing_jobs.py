@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelmart.functions import extract_year
 from panelmart.plans import incremental, quarantine, silver, staging
-from panelmart.sources.landing import land_raw_tables
+from panelmart.sources.landing import dealt_to_all_cores, land_raw_tables
 from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, RawTables
 from panelmart.streaming import jobs as streaming
 from tests.compare import match_multisets
@@ -200,3 +200,11 @@ def test_mortality_stream_stops_on_out_of_range_year(spark, scratch_dir):
         .write.parquet(src)
     with pytest.raises(Exception):
         streaming.stage_mortality_stream(spark, src, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"))
+
+
+def test_landing_moves_rows_only_to_use_idle_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for partitions in (1, cores + 1):
+        dealt = dealt_to_all_cores(spark.range(0, 100, 1, partitions))
+        assert dealt.rdd.getNumPartitions() == max(partitions, cores) and dealt.count() == 100
+        assert ("Repartition" in dealt._jdf.queryExecution().optimizedPlan().toString()) == (partitions < cores)
