@@ -41,13 +41,23 @@ def draws_per_part(parts: pd.DataFrame) -> pd.DataFrame:
     return parts[["state", "year", "part"]].assign(draws=draws)
 
 
+def drawn_totals(values: np.ndarray, draws: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """For each number in ``draws``, the sum of so many values drawn with replacement.
+
+    Two values are drawn at once, as one of all pairs, which are equally likely too.
+    """
+    pairs, twos = np.add.outer(values, values).ravel(), draws // 2
+    picked = np.append(pairs[rng.integers(0, len(pairs), twos.sum(), np.int32)], 0.0)
+    totals = np.where(twos > 0, np.add.reduceat(picked, np.cumsum(twos) - twos), 0.0)
+    return totals + values[rng.integers(0, len(values), len(draws), np.int32)] * (draws % 2)
+
+
 def redraw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The sum of the values that each redraw takes from a part."""
     for frame in frames:
         for row in frame.itertuples():
             rng = np.random.default_rng([crc32(row.state.encode()), abs(row.year), row.part + 1])
-            picked = np.asarray(row.values)[rng.integers(0, len(row.values), row.draws.sum(), np.int32)]
-            totals = np.bincount(np.repeat(np.arange(REDRAWS), row.draws), picked, REDRAWS)
+            totals = drawn_totals(np.asarray(row.values), np.asarray(row.draws), rng)
             yield pd.DataFrame({"state": row.state, "year": row.year, "redraw": np.arange(REDRAWS), "total": totals})
 
 
@@ -64,7 +74,10 @@ def state_rank_confidence(stg: DataFrame) -> DataFrame:
     dealt = values.join(states, ["state", "year"]).withColumn(
         "part", F.pmod(F.xxhash64("district"), F.ceil(F.col("districts") / PART_SIZE)).cast("int"))
     parts = stored(dealt.groupBy("state", "year", "part").agg(F.sort_array(F.collect_list("api")).alias("values")), "district-value-parts")
-    draws = parts.select("state", "year", "part", F.size("values").alias("size")).groupBy("state", "year").applyInPandas(
+    # These rows are few bytes but much work, so their tasks must not be merged by size.
+    sizes = parts.select("state", "year", "part", F.size("values").alias("size")).repartition(
+        int(stg.sparkSession.conf.get("spark.sql.shuffle.partitions")), "state", "year")
+    draws = sizes.groupBy("state", "year").applyInPandas(
         draws_per_part, "state string, year int, part int, draws array<int>")
     totals = parts.join(draws, ["state", "year", "part"]).mapInPandas(redraw, "state string, year int, redraw int, total double")
 

@@ -96,6 +96,13 @@ def test_estimates_exist_where_nothing_else_is_known(spark):
     assert estimates(spark, {}) == {}
 
 
+def test_drawn_totals_add_up_as_many_values_as_asked():
+    draws = np.array([0, 1, 2, 7, 0, 40])
+    assert confidence.drawn_totals(np.array([3.0]), draws, np.random.default_rng(1)).tolist() == (3.0 * draws).tolist()
+    totals = confidence.drawn_totals(np.array([0.0, 1.0, 5.0]), np.full(20_000, 5), np.random.default_rng(1))
+    assert abs(totals.mean() - 10) < 0.2 and abs(totals.var() - 5 * 14 / 3) < 1
+
+
 @pytest.mark.parametrize("part_size", [512, 4])
 def test_ranges_hold_the_middle_of_all_redraws(spark, monkeypatch, part_size):
     monkeypatch.setattr(confidence, "PART_SIZE", part_size)
