@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelmart.functions import extract_year
 from panelmart.plans import incremental, quarantine, silver, staging
 from panelmart.sources.landing import dealt_to_all_cores, land_raw_tables
-from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, RawTables
+from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, RawTables, split_scans_finely
 from panelmart.streaming import jobs as streaming
 from tests.compare import match_multisets
 
@@ -83,6 +83,26 @@ def test_rollup_counts_once_when_a_batch_fails_after_its_write(spark, scratch_di
     same(rollup, silver.disease_by_state_year(staging.stage_disease(spark.createDataFrame(ODD_DISEASE + LATE, DISEASE_SCHEMA))))
 
 
+def test_rollup_state_lies_on_disk(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, name) for name in ("src", "out", "ck"))
+    spark.createDataFrame(ODD_DISEASE, DISEASE_SCHEMA).write.parquet(src)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    streaming.state_year_rollup_stream(spark, src, out, ck)
+    # Only the disk-based store writes archives of its files; the other one holds all keys in memory.
+    assert any(name.endswith(".zip") for _, _, names in os.walk(f"{ck}/state") for name in names)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+@pytest.mark.parametrize("given, expected", [("128m", "32m"), ("134217728b", "32m"), ("1g", "32m"), ("16m", "16m"), ("1048576", "1048576")])
+def test_scan_tasks_read_a_bounded_amount(spark, given, expected):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, given)
+    split_scans_finely(spark)
+    assert spark.conf.get(setting) == expected
+    spark.conf.set(setting, before)
+
+
 def test_incremental_refresh_leaves_other_state_years_alone(spark, scratch_dir):
     facilities = spark.createDataFrame(
         [("India", "Assam", LABEL.format(y), 7.0, 3.0, 5.0, 2.0, None, None, None, 3.0, None) for y in (2018, 2019)], FACILITIES_SCHEMA)
