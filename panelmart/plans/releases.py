@@ -44,7 +44,8 @@ def build_release(spark: SparkSession, raw: RawTables, folder: str) -> dict[str,
     """Write the eight models, ``data_quality_report`` and the five reports to ``folder``; returns the models."""
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        # Earlier releases keep their folders, so files should be small.
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     models = build_models(raw, write)

@@ -79,6 +79,8 @@ def test_a_release_replaces_the_last_one_as_a_whole(spark, scratch_dir, release,
     assert releases.current_release(spark, root) == 1
     assert spark.newSession().table(checks.RANKINGS).count() == 3
 
+    assert all(".zstd." in name for name in spark.read.parquet(f"{root}/release-1/{checks.STG_DISEASE}").inputFiles())
+
     changes = {(r["state"], r["year"]): r for r in releases.refresh_release(spark, second, root).collect()}
     status = {r["year"] + r["status"]: (r["api_before"], r["api_after"], r["tier_before"], r["tier_after"], r["rank_before"], r["rank_after"])
               for r in changes.values() if r["rank_before"] != 1}
