@@ -57,7 +57,8 @@ def token_file_index(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Write all documents as token files and read back where each one lies in the stream of ids."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir).read_text(encoding="utf-8")
     path = new_folder(spark, "token-files")
-    token_files.write_token_files(_table(spark, root, "documents"), tokenizer, END_OF_DOCUMENT, path, ignores_case=True)
+    token_files.write_token_files(_table(spark, root, "documents"), tokenizer, END_OF_DOCUMENT, path, ignores_case=True,
+                                  parts_marks=True)
     return token_files.token_positions(spark, path)
 
 

@@ -27,13 +27,13 @@ def release_memory() -> None:
         trim(0)
 
 
-def column_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with about ``SLICE_BYTES`` of text; null text becomes empty."""
+def column_slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``size`` bytes of text; null text becomes empty."""
     release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
-        group = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0)), dtype=np.int64) // SLICE_BYTES
+        group = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[text]), 0)), dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             rows = batch.slice(start, end - start)

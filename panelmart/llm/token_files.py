@@ -26,8 +26,11 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Long
 
 from panelmart.llm.remembered import Remembered
 from panelmart.llm.text_bytes import IS_SPACE, binary_array, column_slices, find_words, text_bytes
+from panelmart.llm.word_bpe import word_parts
 
 BLOCK_TOKENS = 1 << 20
+#: Text that is looked up at once: each look-up reads all remembered pieces, so there should be few.
+SLICE_BYTES = 3 << 20
 
 #: Lengths of the four values that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -97,11 +100,13 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, ignores_case: bool = False) -> None:
+def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str, ignores_case: bool = False,
+                      parts_marks: bool = False) -> None:
     """Encode all documents in ascending doc_id order, each followed by ``end_id``, and write them to ``path``.
 
     The tokenizer must drop white space and never join what it separates;
-    ``ignores_case`` says that it also puts A-Z in lower case, which saves work.
+    ``ignores_case`` says that it also puts A-Z in lower case, and ``parts_marks``
+    that it never joins a letter and an ASCII mark behind it; both save work.
     Texts are encoded whole and without special tokens; null counts as empty, so
     such a document is just the end id. Documents without an id come first;
     those that share an id follow each other in no fixed order. Further columns
@@ -127,13 +132,15 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
                 *(pa.array([x.tobytes()], pa.binary()) for x in (table.astype("<u4"), control, data)),
             ], BLOCK_FIELDS)
 
-        for batch in column_slices(batches):
+        for batch in column_slices(batches, size=SLICE_BYTES):
             data, offsets = text_bytes(batch["text"])
             starts = find_words(data, offsets).starts
             data = alike[data]
+            if parts_marks:
+                starts = word_parts(data, np.append(starts, len(data)))
             first_word = np.searchsorted(starts, offsets)
             if len(starts):
-                pieces = binary_array(np.concatenate([[0], starts[1:], [len(data)]]), data)  # words with the space behind them
+                pieces = binary_array(np.concatenate([[0], starts[1:], [len(data)]]), data)  # words or their parts, with the space behind them
                 (joined, ends), = encoder.remembered.joined(pieces, first_word)
                 tokens = np.frombuffer(joined, "<u4")
                 ends = ends // 4
