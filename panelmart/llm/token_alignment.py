@@ -30,7 +30,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 from panelmart.llm.packed_hashes import pack, unpack
 from panelmart.llm.remembered import Remembered
 from panelmart.llm.shared import stored
-from panelmart.llm.text_bytes import binary_array, column_slices, text_bytes
+from panelmart.llm.text_bytes import binary_array, column_slices, release_memory, text_bytes
 
 #: Longer texts are cut into ranges of this size.
 RANGE_BYTES = 1 << 17
@@ -38,6 +38,8 @@ RANGE_BYTES = 1 << 17
 FRAGMENTS_AT_ONCE = 16
 #: Documents are compared with the corpus's links in blocks with so many bytes of text.
 BLOCK_BYTES = 32 << 20
+#: Links of so many bytes, packed, are looked up at once; the arrays made from them take 50 to 100 times this.
+LINK_BYTES = 1 << 20
 #: So many units at most are one text to the tokenizers, which is faster.
 UNITS_AT_ONCE = 400
 
@@ -57,6 +59,14 @@ def unit_starts(data: np.ndarray) -> np.ndarray:
     return blanks[after_mark(data, blanks) & (blanks > 0)]
 
 
+def sorted_union(*parts: np.ndarray) -> np.ndarray:
+    """The distinct values of arrays that are in ascending order, which merging finds faster than hashing."""
+    merged = np.sort(np.concatenate(parts), kind="stable")
+    distinct = np.ones(len(merged), bool)
+    distinct[1:] = merged[1:] != merged[:-1]
+    return merged[distinct]
+
+
 @dataclass(frozen=True)
 class Groups:
     """Closed groups: numbers of A tokens, B tokens, groups and faulty units; ids as text; distinct links and how often each occurs."""
@@ -110,7 +120,7 @@ class Aligner:
             for number, piece in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))
         }
         self.blank = self.pieces.piece_to_id("▁")
-        self.remembered = Remembered(self.encode)
+        self.remembered = Remembered(self.encode, most=24 << 20, at_once=10_000)  # what a unit yields takes much memory
 
     def tokens(self, data: bytes, cuts: list[int]) -> tuple[list[np.ndarray], np.ndarray]:
         """A ids and their ends, B ids and their ends in ``data``, each range between cuts by itself; and which ranges failed.
@@ -139,17 +149,17 @@ class Aligner:
         # Units that may end in white space are texts of their own: the next unit's blank would join it.
         tight = after_mark(data, offsets[1:])
         cut_after = ~tight | (np.arange(len(units)) % UNITS_AT_ONCE == UNITS_AT_ONCE - 1)
-        cuts = np.unique(np.concatenate([offsets[:1], offsets[1:][cut_after], offsets[-1:]]))
+        cuts = sorted_union(offsets[:1], offsets[1:][cut_after], offsets[-1:])
         found, failed = self.tokens(data.tobytes(), cuts.tolist())
         if failed.any():  # one by one, so that only the units at fault fail
             inside = np.searchsorted(cuts, offsets[1:-1], side="right") - 1
-            cuts = np.unique(np.concatenate([cuts, offsets[1:-1][failed[inside]]]))
+            cuts = sorted_union(cuts, offsets[1:-1][failed[inside]])
             found, failed = self.tokens(data.tobytes(), cuts.tolist())
         a, ends_a, b, ends_b = found
         faulty = np.diff(np.searchsorted(cuts[:-1][failed], offsets))
 
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        segments = np.union1d(ends_a, ends_b)  # each is where one A token and one B token overlap
+        segments = sorted_union(ends_a, ends_b)  # each is where one A token and one B token overlap
         links = a[np.searchsorted(ends_a, segments)] << 32 | b[np.searchsorted(ends_b, segments)]
         counts = [np.diff(np.searchsorted(ends, offsets, side="right")) for ends in (ends_a, ends_b, shared)]
         numbers = np.stack([*counts, faulty], axis=1).astype(np.int64)
@@ -184,7 +194,7 @@ class Aligner:
 
     def closed(self, data: np.ndarray, offsets: np.ndarray) -> list[Groups]:
         """The groups of whole texts; each starts with a blank or is empty."""
-        starts = np.union1d(unit_starts(data), offsets[:-1][np.diff(offsets) > 0])
+        starts = sorted_union(unit_starts(data), offsets[:-1][np.diff(offsets) > 0])
         return self.groups(data, starts, np.searchsorted(starts, offsets))
 
     def fragment(self, text: bytes) -> Fragment:
@@ -346,12 +356,13 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     spark = aligned.sparkSession
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = np.asarray(batch["block"])
+        release_memory()
+        for rows in (part for batch in batches for part in _link_slices(batch)):
+            blocks = np.asarray(rows["block"])
             for block in np.unique(blocks):
-                rows = batch.filter(pa.array(blocks == block))
-                pairs, place = np.unique(_joined_pairs(rows)[0], return_inverse=True)
-                counts = np.bincount(place, _joined_links(rows), len(pairs)).astype(np.int64)
+                rows_of_block = rows.filter(pa.array(blocks == block))
+                pairs, place = np.unique(_joined_pairs(rows_of_block)[0], return_inverse=True)
+                counts = np.bincount(place, _joined_links(rows_of_block), len(pairs)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(pairs), block)), pa.array(pairs), pa.array(counts)], ["block", "pair", "links"])
 
@@ -366,23 +377,39 @@ def link_counts(aligned: DataFrame) -> DataFrame:
         *(StructField(name, LongType()) for name in ("n_links", "n_best", "count_sum"))])
 
     def look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         order = np.argsort(np.asarray(answers["pair"]))
         pair, total, best = (np.asarray(answers[name])[order] for name in ("pair", "total", "best"))
-        pairs, ends = _joined_pairs(texts)
-        links = _joined_links(texts)
-        place = np.searchsorted(pair, pairs)
-        per_text = [
-            np.diff(np.concatenate([[0], np.cumsum(values)])[ends]) for values in (links, links * best[place], links * total[place])]
-        return pa.Table.from_arrays([*(texts[name] for name in schema.names[:5]), *map(pa.array, per_text)], schema.names)
+        return pa.Table.from_arrays(
+            [*(texts[name] for name in schema.names[:5]), *map(pa.array, links_of_texts(texts, pair, total, best))], schema.names)
 
     return aligned.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, schema)
 
 
-def _joined_pairs(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def links_of_texts(texts: pa.Table, pair: np.ndarray, total: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Three rows with a value for each text: its links, those whose id pair is ``best``, and the sum of their pairs' totals."""
+    found = [np.empty((3, 0), np.int64)]
+    for rows in (part for batch in texts.select(["pairs", "links"]).to_batches() for part in _link_slices(batch)):
+        pairs, ends = _joined_pairs(rows)
+        links = _joined_links(rows)
+        place = np.searchsorted(pair, pairs)
+        found.append(np.stack([
+            np.diff(np.concatenate([[0], np.cumsum(values)])[ends]) for values in (links, links * best[place], links * total[place])]))
+    return np.concatenate(found, axis=1)
+
+
+def _link_slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in runs with about ``LINK_BYTES`` of packed pairs and links each."""
+    size = np.asarray(pc.binary_length(rows["pairs"])).astype(np.int64) + np.asarray(pc.binary_length(rows["links"]))
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // LINK_BYTES)) + 1), rows.num_rows]
+    return (rows.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
+def _joined_pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of each text one after the other, and where each text's begin (one more than texts)."""
     pairs = [unpack(value.as_buffer()).astype(np.int64) for value in rows["pairs"]]
     return np.concatenate([np.empty(0, np.int64), *pairs]), np.cumsum([0, *map(len, pairs)])
 
 
-def _joined_links(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _joined_links(rows: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(value.as_buffer(), "<u4") for value in rows["links"])])
