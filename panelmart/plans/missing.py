@@ -19,6 +19,8 @@ from panelmart.plans.districts import MOST_INCIDENCE, district_values
 from panelmart.sources.storage import stored
 
 EXACT = "decimal(20,15)"
+#: What is added up over a district's years: its own values, and what the nation reported then.
+SUMS = {"api": "reported", "usual": "expected"}
 
 
 def mean_without(total: str, count: str, own: Column) -> Column:
@@ -42,23 +44,27 @@ def missing_incidence_estimates(stg: DataFrame) -> DataFrame:
     nation = values.groupBy("year").agg(*[c.alias(f"nation_{name}") for c, name in zip(totals, ("total", "count"))])
     states = values.groupBy("state", "year").agg(*[c.alias(f"state_{name}") for c, name in zip(totals, ("total", "count"))])
 
-    usual = mean_without("nation_total", "nation_count", F.col("api"))
-    series = values.join(nation, "year").groupBy("state", "district").agg(
-        F.collect_list(F.struct("year", "api", usual.alias("usual"))).alias("series"))
+    valued = values.join(nation, "year").withColumn("usual", mean_without("nation_total", "nation_count", F.col("api")))
+    counts = F.col("usual").isNotNull()
+    series = valued.groupBy("state", "district").agg(
+        F.collect_list(F.struct("year", "api", "usual")).alias("series"),
+        *[F.coalesce(F.sum(F.when(counts, F.col(c).cast(EXACT))), F.lit(0)).alias(name) for c, name in SUMS.items()],
+    ).select("*", F.col("series.year").alias("known"), *[F.col(name).cast("double").alias(f"all_{name}") for name in SUMS.values()])
     # Both tables have one row per year or state-year, so a state's years fit in one row.
     years = states.join(nation, "year").groupBy("state").agg(F.collect_list(F.struct(
-        "year", "state_total", "state_count", "nation_total", "nation_count")).alias("years"))
-    grid = series.join(years, "state").select("state", "district", "series", F.inline("years")).select(
-        "*", F.get(F.filter("series", lambda v: v["year"] == F.col("year")), F.lit(0))["api"].alias("observed"),
-        F.filter("series", lambda v: (v["year"] != F.col("year")) & v["usual"].isNotNull()).alias("others"))
+        "year", "state_total", "state_count", (F.col("nation_total").cast("double") / F.col("nation_count")).alias("nation_mean"),
+    )).alias("years"))
+    # Most rows are years without a value, which take the district's sums as they are.
+    grid = series.join(years, "state").select("*", F.inline("years")).withColumn(
+        "own", F.get("series", F.array_position("known", F.col("year")).cast("int") - 1))
 
-    def added(field: str) -> Column:
-        return F.aggregate("others", F.lit(0.0), lambda total, v: total + v[field])
+    def others(c: str, name: str) -> Column:
+        own = F.when(F.col("own.usual").isNotNull(), F.col(f"own.{c}").cast(EXACT))
+        return F.when(own.isNull(), F.col(f"all_{name}")).otherwise((F.col(name) - own).cast("double"))
 
-    known = grid.select(
-        "state", "district", "year", "observed", added("api").alias("reported"), added("usual").alias("expected"),
-        mean_without("nation_total", "nation_count", F.col("observed")).alias("nation"),
-        mean_without("state_total", "state_count", F.col("observed")).alias("neighbours"))
     level = F.when(F.col("expected") > 0, F.col("reported") / F.col("expected"))
-    estimate = F.coalesce(level * F.col("nation"), "neighbours", "nation", F.lit(0.0))
-    return known.select("state", "district", "year", "observed", F.least(estimate, F.lit(float(MOST_INCIDENCE))).alias("estimate"))
+    estimate = F.coalesce(level * F.col("nation"), mean_without("state_total", "state_count", F.col("observed")), "nation", F.lit(0.0))
+    return grid.select(
+        "state", "district", "year", F.col("own.api").alias("observed"), *[others(c, name).alias(name) for c, name in SUMS.items()],
+        F.when(F.col("own").isNull(), F.col("nation_mean")).otherwise(F.col("own.usual")).alias("nation"), "state_total", "state_count",
+    ).select("state", "district", "year", "observed", F.least(estimate, F.lit(float(MOST_INCIDENCE))).alias("estimate"))

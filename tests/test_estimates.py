@@ -121,3 +121,10 @@ def test_ranges_hold_the_middle_of_all_redraws(spark, monkeypatch, part_size):
         for drawn, low, high in ((means[state], row.mean_low, row.mean_high), (ranks, row.rank_low, row.rank_high)):
             for side, bound in ((drawn, low), (-drawn, -high)):
                 assert (side < bound - 1e-9).mean() <= 0.05 and (side <= bound + 1e-9).mean() >= 0.01
+
+
+def test_district_years_are_estimated_by_compiled_functions(spark, capsys):
+    staged = spark.createDataFrame([("a", "x", "2019", 7.0), ("a", "y", "2020", 5.0)], NAMES)
+    missing.missing_incidence_estimates(staged).explain()
+    plan = capsys.readouterr().out
+    assert "inline" in plan and "lambda" not in plan  # Spark interprets functions over an array's elements, for every row
