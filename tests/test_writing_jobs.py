@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelmart.functions import extract_year
 from panelmart.plans import incremental, quarantine, silver, staging
 from panelmart.sources.landing import dealt_to_all_cores, land_raw_tables
-from panelmart.sources.raw import DISEASE_SCHEMA, FACILITIES_SCHEMA, RawTables, split_scans_finely
+from panelmart.sources.raw import DISEASE, DISEASE_SCHEMA, FACILITIES_SCHEMA, RawTables, read_raw, split_scans_finely
 from panelmart.streaming import jobs as streaming
 from tests.compare import match_multisets
 
@@ -103,6 +103,18 @@ def test_scan_tasks_read_a_bounded_amount(spark, given, expected):
     spark.conf.set(setting, before)
 
 
+def test_shuffles_have_a_part_for_each_scan_task(spark, sf01):
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    tasks = read_raw(spark, sf01, DISEASE).rdd.getNumPartitions()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, value in before.items():
+        spark.conf.set(name, value)
+    assert parts == tasks > 8
+
+
 def test_incremental_refresh_leaves_other_state_years_alone(spark, scratch_dir):
     facilities = spark.createDataFrame(
         [("India", "Assam", LABEL.format(y), 7.0, 3.0, 5.0, 2.0, None, None, None, 3.0, None) for y in (2018, 2019)], FACILITIES_SCHEMA)
