@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from panelmart import jobs
 from panelmart.functions import extract_year
 from panelmart.plans import incremental, quarantine, silver, staging
 from panelmart.sources.landing import dealt_to_all_cores, land_raw_tables
@@ -115,6 +116,31 @@ def test_shuffles_have_a_part_for_each_scan_task(spark, sf01):
     assert parts == tasks > 8
 
 
+@pytest.mark.parametrize("job", [
+    jobs.build_all_models,
+])
+def test_district_years_are_spread_over_as_many_tasks_as_the_scan(spark, sf01, job):
+    settings = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.shuffle.partitions": "13",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    scan = spark.read.parquet(f"{sf01}/{DISEASE}.parquet").rdd.getNumPartitions()
+    group = f"spread-{job.__name__}"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        job(spark, sf01).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {i for j in tracker.getJobIdsForGroup(group) for i in tracker.getJobInfo(j).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    # No shuffle of the district rows goes to the 13 parts that the session asked for.
+    assert scan > 13 and scan in tasks and 13 not in tasks, tasks
+
+
 def test_incremental_refresh_leaves_other_state_years_alone(spark, scratch_dir):
     facilities = spark.createDataFrame(
         [("India", "Assam", LABEL.format(y), 7.0, 3.0, 5.0, 2.0, None, None, None, 3.0, None) for y in (2018, 2019)], FACILITIES_SCHEMA)
