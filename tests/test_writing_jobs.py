@@ -117,6 +117,7 @@ def test_shuffles_have_a_part_for_each_scan_task(spark, sf01):
 
 
 @pytest.mark.parametrize("job", [
+    jobs.data_quality_report,
     jobs.build_all_models,
 ])
 def test_district_years_are_spread_over_as_many_tasks_as_the_scan(spark, sf01, job):
