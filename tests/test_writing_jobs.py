@@ -119,6 +119,7 @@ def test_shuffles_have_a_part_for_each_scan_task(spark, sf01):
 @pytest.mark.parametrize("job", [
     jobs.disease_by_state_year,
     jobs.health_mart,
+    jobs.unique_key_violations,
     jobs.data_quality_report,
     jobs.build_all_models,
 ])
